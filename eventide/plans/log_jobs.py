@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_ms_to_date, epoch_ms_to_text, epoch_ms_to_timestamp, ms_literal
-from eventide.operators import approx, audits, dedup, indicators
+from eventide.operators import approx, audits, dedup, indicators, offsets
 from eventide.operators.ingest import ingest, read_event_log, read_rejects
 from eventide.operators.parse import parse_lines, typed_events, with_row_key
 from eventide.session import job_dir, use_utc
@@ -205,3 +205,24 @@ def approx_daily_uv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_app_reach_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_app_reach(events_job(spark, folder))
+
+
+def _seeks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "file_seeks")
+
+
+def pending_log_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.pending_log_bytes(lines_table(spark, folder), _seeks(spark, folder), LOG_ROOT, ALL_DAYS)
+
+
+def next_file_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.next_file_offsets(lines_table(spark, folder), _seeks(spark, folder), LOG_ROOT, ALL_DAYS)
+
+
+def resume_log_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest only the bytes not yet read, then save the offsets the pass reached."""
+    lines, seeks = lines_table(spark, folder), _seeks(spark, folder)
+    out = job_dir(spark, "resume")
+    ingest(offsets.unread_lines(lines, seeks, LOG_ROOT, ALL_DAYS), LOG_ROOT, ALL_DAYS, f"{out}/log")
+    offsets.next_file_offsets(lines, seeks, LOG_ROOT, ALL_DAYS).write.mode("overwrite").parquet(f"{out}/file_seeks")
+    return read_event_log(spark, f"{out}/log")

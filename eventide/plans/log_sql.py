@@ -170,3 +170,32 @@ FROM LD"""
 
 LOG_EVENTS_FROM_LINES = "WITH" + LOG_EVENTS + """
 SELECT path, byte_pos, log_time_ms, time_ms, date, type, aid, uid, tid, ip FROM LD"""
+
+_FILE_SIZES = r"""
+  files AS (
+    SELECT path, md5(path) AS path_md5, max(byte_pos + strlen(line) + 1) AS size
+    FROM log_lines
+    WHERE terminated AND path LIKE '%.log'
+      AND regexp_full_match(path, '^/srv/applogs/[0-9]{4}-[0-9]{2}-[0-9]{2}/.*')
+    GROUP BY path
+  )"""
+
+PENDING_LOG_BYTES = "WITH" + _FILE_SIZES + """
+SELECT path, size, ingested, size - ingested AS pending FROM (
+  SELECT f.path, f.size, CASE WHEN s.byte_pos <= f.size THEN s.byte_pos ELSE 0 END AS ingested
+  FROM files f LEFT JOIN file_seeks s USING (path_md5)) t"""
+
+NEXT_FILE_OFFSETS = "WITH" + _FILE_SIZES + """
+SELECT path_md5, size AS byte_pos FROM files
+UNION ALL
+SELECT path_md5, byte_pos FROM file_seeks WHERE path_md5 NOT IN (SELECT path_md5 FROM files)"""
+
+PAYLOAD_FIELD_COUNTS = "WITH" + JUDGED_LOG_LINES + r""",
+  fields AS (
+    SELECT unnest(json_keys(c, '$.data')) AS field, c FROM judged WHERE reason IS NULL
+  )
+SELECT field,
+  count(*) FILTER (WHERE json_type(c -> '$.data' -> ('$."' || field || '"')) <> 'NULL') AS lines,
+  count(*) FILTER (WHERE (c -> '$.data' ->> ('$."' || field || '"')) = ''
+                   AND json_type(c -> '$.data' -> ('$."' || field || '"')) = 'VARCHAR') AS empty
+FROM fields GROUP BY field HAVING lines > 0"""
