@@ -46,7 +46,7 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     (default: all that are not keys).
     """
     keys = list(keys)
-    carried = [c for c in (columns or df.columns) if c not in keys]
+    carried = [c for c in (df.columns if columns is None else columns) if c not in keys]
     fields = [_c(o).alias(f"_o{i}") for i, o in enumerate(order)]
     packed = F.struct(*fields, F.struct(*carried).alias("_row"))
     return df.groupBy(*keys).agg(F.min(packed).alias("_first")) \
@@ -88,6 +88,17 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         .drop("_chunk", "_before", "_k_chunk", *[f"_k_{k}" for k in keys])
 
 
+def new_keys(keys_df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys of ``keys_df`` absent from ``seen``, NULL matching NULL."""
+    distinct = keys_df.select(*keys).distinct()
+    s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        part = distinct[k].eqNullSafe(s[f"_s_{k}"])
+        cond = part if cond is None else cond & part
+    return distinct.join(s, cond, "left_anti")
+
+
 def unseen_keys(batch: DataFrame, seen: DataFrame, keys: Sequence[str],
                 order: Sequence[Column | str], columns: Sequence[str] | None = None) -> DataFrame:
     """First row of each batch key that ``seen`` (earlier batches' keys) lacks.

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.parse import parse_lines, with_row_key
+from eventide.operators.parse import parse_lines, typed_events, with_row_key
 from eventide.sources.log_lines import select_log_files
 
 EVENT_COLUMNS = ["row_key", "log_time_ms", "data", "log_date"]
@@ -37,7 +37,7 @@ def keyed_lines(lines: DataFrame, root: str, since: str | _dt.date, tz: str = "U
         F.when(good, F.lit("event")).otherwise(F.lit("reject")).alias("kind"),
         F.when(good, F.col("log_date")).alias("log_date"),
         F.when(good, F.col("row_key")).alias("row_key"),
-        "log_time_ms", "data", "path", "byte_pos", "written_at",
+        "log_time_ms", "data", "payload_time_ms", "path", "byte_pos", "written_at",
         F.when(~good, F.col("line")).alias("value"), "reason", "day")
 
 
@@ -59,6 +59,13 @@ def read_event_log(spark: SparkSession, out: str, lineage: bool = False) -> Data
     return df.select(*EVENT_COLUMNS, *(LINEAGE_COLUMNS if lineage else []))
 
 
+def read_log_events(spark: SparkSession, out: str, tz: str = "UTC") -> DataFrame:
+    """Typed events (``path, byte_pos, log_time_ms, time_ms, date, type, aid, uid, tid, ip``) of a stored log."""
+    df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
+    typed = typed_events(df, tz)
+    return typed.select("path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip")
+
+
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     """The stored quarantine: ``path, byte_pos, value, reason`` of rejected lines."""
     return spark.read.option("basePath", out).parquet(f"{out}/kind=reject").select(*REJECT_COLUMNS)
