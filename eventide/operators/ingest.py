@@ -31,7 +31,12 @@ def keyed_lines(lines: DataFrame, root: str, since: str | _dt.date, tz: str = "U
     Not yet de-duplicated: ``kind, log_date, row_key, path, byte_pos`` together
     identify a delivered line.
     """
-    parsed = with_row_key(parse_lines(select_log_files(lines, root, since)), tz)
+    return judge_lines(select_log_files(lines, root, since), tz)
+
+
+def judge_lines(selected: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Parse selected lines: good ones become keyed events, others rejects with a reason."""
+    parsed = with_row_key(parse_lines(selected), tz)
     good = F.col("reason").isNull()
     return parsed.select(
         F.when(good, F.lit("event")).otherwise(F.lit("reject")).alias("kind"),
@@ -59,9 +64,14 @@ def read_event_log(spark: SparkSession, out: str, lineage: bool = False) -> Data
     return df.select(*EVENT_COLUMNS, *(LINEAGE_COLUMNS if lineage else []))
 
 
-def read_log_events(spark: SparkSession, out: str, tz: str = "UTC") -> DataFrame:
-    """Typed events (``path, byte_pos, log_time_ms, time_ms, date, type, aid, uid, tid, ip``) of a stored log."""
+def read_log_events(spark: SparkSession, out: str, tz: str = "UTC", day=None) -> DataFrame:
+    """Typed events (``path, byte_pos, log_time_ms, time_ms, date, type, aid, uid, tid, ip``) of a stored log.
+
+    ``day`` limits the read to one ``log_date`` folder.
+    """
     df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
+    if day is not None:
+        df = df.where(F.col("log_date") == F.lit(day))
     typed = typed_events(df, tz)
     return typed.select("path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip")
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from eventide.streaming.store import BatchStore, batch_dates
 
 from eventide.functions.time import epoch_ms_to_date
 from eventide.operators import indicators
@@ -25,49 +26,29 @@ from eventide.operators.reports import report_deltas, upsert_add
 VISIT_KEYS = ["date", "aid", "uid"]
 DAY_KEYS = ["date", "uid"]
 
+# The indicators a batch can run, in the order they run: the user table first,
+# since retention looks users up in it.
+ALL_INDICATORS = ("users", "pv_uv", "retention")
+
+# State tables partitioned by report date as well as batch, so that a batch
+# reads only the earlier keys of the dates it touches.
+_BY_DATE = {"visitors", "active_days"}
+
 _SCHEMAS = {
     "registrations": "aid string, uid string, tid string, reg_time_ms bigint",
     "visitors": "date date, aid string, uid string",
-    "active_days": "date date, uid string",
+    "active_days": "date date, uid string, aid string",
     "pv_uv": "aid bigint, report_date date, pv bigint, uv bigint",
     "retention": "aid bigint, report_time timestamp, come3 bigint, come5 bigint, come7 bigint",
     "marks": "offset_name string, offset_ms bigint",
 }
 
 
-class ReportStore:
+class ReportStore(BatchStore):
     """Per-batch state and deltas of the compute job, as Parquet under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        for name, schema in _SCHEMAS.items():
-            empty = spark.createDataFrame([], T.StructType.fromDDL(schema + ", batch_id bigint"))
-            empty.write.mode("append").partitionBy("batch_id").parquet(self._at(name))
-
-    def _at(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Replace batch ``batch_id``'s rows of table ``name``."""
-        df.select(*[F.col(f.name) for f in T.StructType.fromDDL(_SCHEMAS[name]).fields]) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self._at(name))
-
-    def read(self, name: str, before: int | None = None, upto: int | None = None) -> DataFrame:
-        """Rows of table ``name`` from batches below ``before`` or up to ``upto``."""
-        schema = T.StructType.fromDDL(_SCHEMAS[name] + ", batch_id bigint")
-        df = self.spark.read.schema(schema).parquet(self._at(name))
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        if upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        return df.drop("batch_id")
-
-    def batches(self, name: str = "marks") -> list[int]:
-        rows = self.spark.read.schema(T.StructType.fromDDL(_SCHEMAS[name] + ", batch_id bigint")) \
-            .parquet(self._at(name)).select("batch_id").distinct().collect()
-        return sorted(r[0] for r in rows)
+        super().__init__(spark, path, _SCHEMAS, _BY_DATE)
 
 
 def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int) -> DataFrame:
@@ -79,41 +60,50 @@ def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int)
     return merged.withColumn("reg_date", epoch_ms_to_date("reg_time_ms"))
 
 
-def _batch_dates(batch: DataFrame) -> list:
-    """The report dates present in a batch (one per day, a handful of values)."""
-    return [r[0] for r in batch.select("date").distinct().collect()]
+def pv_uv_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: list) -> None:
+    """Record the batch's page views and the visitors no earlier batch had."""
+    seen = store.read("visitors", before=batch_id).where(F.col("date").isin(dates))
+    new_visitors = new_keys(batch, seen, VISIT_KEYS)
+    store.write("visitors", new_visitors, batch_id)
+    new_visitors = store.read("visitors", only=batch_id)
+    pv = indicators.daily_pv(batch).withColumn("uv", F.lit(0).cast("long"))
+    uv = new_visitors.groupBy("aid", "date").agg(F.count(F.lit(1)).alias("uv")).withColumn("pv", F.lit(0).cast("long"))
+    store.write("pv_uv", report_deltas(pv.unionByName(uv), "report_date", ["pv", "uv"]), batch_id)
+
+
+def retention_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: list,
+                     users: DataFrame) -> None:
+    """Record retention of users whose first event of a day falls in this batch."""
+    order = [F.col("time_ms"), *nulls_last("aid")]
+    firsts = first_rows(batch.where(F.col("uid").isNotNull()), DAY_KEYS, order, ["aid", "time_ms"])
+    seen_days = store.read("active_days", before=batch_id).where(F.col("date").isin(dates)).select(*DAY_KEYS)
+    fresh = firsts.join(seen_days, DAY_KEYS, "left_anti")
+    store.write("active_days", fresh, batch_id)
+    kept = indicators.attach_registration(store.read("active_days", only=batch_id), users)
+    retention = report_deltas(indicators.retention_counts(kept), "report_time",
+                              ["come3", "come5", "come7"], as_time="midnight")
+    store.write("retention", retention, batch_id)
 
 
 def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: DataFrame | None = None,
-              mark_ms: int | None = None) -> None:
-    """Run the indicators over one batch of typed events and record its results.
+              mark_ms: int | None = None, run: tuple[str, ...] = ALL_INDICATORS) -> None:
+    """Run the indicators ``run`` over one batch of typed events and record their results.
 
     Order: registrations (user table) first, then page views and new visitors,
     then retention of each user's first event of the day, then the mark.
     """
+    unknown = set(run) - set(ALL_INDICATORS)
+    if unknown:
+        raise ValueError(f"unknown indicators: {sorted(unknown)}")
     batch = batch.select("log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip").persist()
     try:
-        store.write("registrations", indicators.select_registrations(batch), batch_id)
-        users = users_as_of(store, base_users, batch_id)
-        dates = _batch_dates(batch)
-
-        seen = store.read("visitors", before=batch_id).where(F.col("date").isin(dates))
-        new_visitors = new_keys(batch, seen, VISIT_KEYS)
-        store.write("visitors", new_visitors, batch_id)
-        pv = indicators.daily_pv(batch).withColumn("uv", F.lit(0).cast("long"))
-        uv = new_visitors.groupBy("aid", "date").agg(F.count(F.lit(1)).alias("uv")).withColumn("pv", F.lit(0).cast("long"))
-        counts = pv.unionByName(uv)
-        store.write("pv_uv", report_deltas(counts, "report_date", ["pv", "uv"]), batch_id)
-
-        order = [F.col("time_ms"), *nulls_last("aid")]
-        firsts = first_rows(batch.where(F.col("uid").isNotNull()), DAY_KEYS, order, ["aid", "time_ms"])
-        seen_days = store.read("active_days", before=batch_id).where(F.col("date").isin(dates))
-        fresh = firsts.join(seen_days, DAY_KEYS, "left_anti")
-        store.write("active_days", fresh.select(*DAY_KEYS), batch_id)
-        kept = indicators.attach_registration(fresh, users)
-        retention = report_deltas(indicators.retention_counts(kept), "report_time",
-                                  ["come3", "come5", "come7"], as_time="midnight")
-        store.write("retention", retention, batch_id)
+        dates = batch_dates(batch)
+        if "users" in run or "retention" in run:
+            store.write("registrations", indicators.select_registrations(batch), batch_id)
+        if "pv_uv" in run:
+            pv_uv_deltas(store, batch, batch_id, dates)
+        if "retention" in run:
+            retention_deltas(store, batch, batch_id, dates, users_as_of(store, base_users, batch_id))
 
         if mark_ms is not None:
             mark = store.spark.createDataFrame([("indicator", mark_ms)], "offset_name string, offset_ms bigint")
@@ -149,6 +139,6 @@ def retention_report(store: ReportStore, base: DataFrame) -> DataFrame:
 
 def last_mark(store: ReportStore) -> int | None:
     """The indicator mark of the latest batch, if any batch recorded one."""
-    rows = store.spark.read.schema(T.StructType.fromDDL(_SCHEMAS["marks"] + ", batch_id bigint")) \
-        .parquet(store._at("marks")).orderBy(F.col("batch_id").desc()).limit(1).collect()
+    rows = store.spark.read.schema(store._schema("marks", True)).parquet(store._at("marks")) \
+        .orderBy(F.col("batch_id").desc()).limit(1).collect()
     return rows[0]["offset_ms"] if rows else None

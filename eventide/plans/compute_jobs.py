@@ -104,29 +104,39 @@ def catch_up_indicators_job(spark: SparkSession, folder: str, step_ms: int = CAT
 
 
 def _day_batches(log: DataFrame) -> list:
-    """The envelope days of a log, in order: one compute batch each."""
-    return [r[0] for r in log.select(epoch_ms_to_date("log_time_ms").alias("d")).distinct().orderBy("d").collect()]
+    """The envelope days of a stored event log, in order: one compute batch each.
 
+    Only the ``log_date`` partition column is read.
+    """
+    return [r[0] for r in log.select("log_date").distinct().orderBy("log_date").collect()]
 
-def _run_by_day(spark: SparkSession, folder: str, name: str, base_users: DataFrame | None) -> ReportStore:
-    log = log_jobs.events_job(spark, folder)
+
+def _run_by_day(spark: SparkSession, folder: str, name: str, base_users: DataFrame | None,
+                run: tuple[str, ...]) -> ReportStore:
+    """Ingest the lines once, then run one compute batch per envelope day, in day order.
+
+    Each batch reads only its own day folder of the event log.
+    """
+    use_utc(spark)
     out = job_dir(spark, name)
+    ingest(log_jobs.lines_table(spark, folder), log_jobs.LOG_ROOT, log_jobs.ALL_DAYS, f"{out}/log")
     store = ReportStore(spark, f"{out}/store")
-    for batch_id, day in enumerate(_day_batches(log), start=1):
-        batch = log.where(epoch_ms_to_date("log_time_ms") == F.lit(day))
-        run_batch(store, batch, batch_id, base_users)
+    days = _day_batches(spark.read.option("basePath", f"{out}/log").parquet(f"{out}/log/kind=event"))
+    for batch_id, day in enumerate(days, start=1):
+        batch = read_log_events(spark, f"{out}/log", day=day)
+        run_batch(store, batch, batch_id, base_users, run=run)
     return store
 
 
 def incremental_pv_uv_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Page-view report built day batch by day batch, visitors remembered across batches."""
-    store = _run_by_day(spark, folder, "incremental-pv-uv", None)
+    store = _run_by_day(spark, folder, "incremental-pv-uv", None, ("pv_uv",))
     return pv_uv_report(store, read_table(spark, folder, "daily_report"))
 
 
 def incremental_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     """Retention report built day batch by day batch, users looked up as of each batch."""
-    store = _run_by_day(spark, folder, "incremental-retention", None)
+    store = _run_by_day(spark, folder, "incremental-retention", None, ("users", "retention"))
     return retention_report(store, read_table(spark, folder, "retention_report"))
 
 
