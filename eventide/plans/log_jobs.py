@@ -15,7 +15,7 @@ from eventide.operators import approx, audits, dedup, indicators, offsets
 from eventide.operators.ingest import ingest, read_event_log, read_rejects
 from eventide.operators.parse import parse_lines, typed_events, with_row_key
 from eventide.session import job_dir, use_utc
-from eventide.sources.log_lines import distinct_lines, scan_log_files, select_log_files
+from eventide.sources.log_lines import distinct_lines, scan_log_files, select_log_files, spread, valid
 from eventide.tables import read_table
 
 LOG_ROOT = "/srv/applogs"
@@ -31,7 +31,7 @@ ORDER_IN_FILE = ["time_ms", "path", "byte_pos"]
 
 def lines_table(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "log_lines")
+    return spread(read_table(spark, folder, "log_lines"))
 
 
 def log_events(lines: DataFrame, root: str = LOG_ROOT, since: str = ALL_DAYS, tz: str = "UTC") -> DataFrame:
@@ -41,8 +41,7 @@ def log_events(lines: DataFrame, root: str = LOG_ROOT, since: str = ALL_DAYS, tz
     removes repeated deliveries carries only the typed columns.
     """
     parsed = parse_lines(select_log_files(lines, root, since))
-    typed = typed_events(parsed.where(F.col("reason").isNull()), tz)
-    return distinct_lines(typed.select(*LINE_EVENT_COLUMNS))
+    return valid(typed_events(parsed, tz).select(*LINE_EVENT_COLUMNS, "reason"))
 
 
 def events_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +63,8 @@ def parse_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def build_row_key_job(spark: SparkSession, folder: str) -> DataFrame:
     """Event-log key and envelope day of every good complete line."""
     lines = lines_table(spark, folder).where(F.col("terminated"))
-    good = parse_lines(lines).where(F.col("reason").isNull())
-    return distinct_lines(with_row_key(good).select("path", "byte_pos", "row_key", "log_date"))
+    keyed = with_row_key(parse_lines(lines))
+    return valid(keyed.select("path", "byte_pos", "row_key", "log_date", "reason"))
 
 
 def derive_event_time_job(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
@@ -163,7 +162,7 @@ def late_event_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_field_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_lines(select_log_files(lines_table(spark, folder), LOG_ROOT, ALL_DAYS))
-    good = distinct_lines(parsed.where(F.col("reason").isNull()).select("path", "byte_pos", "data"))
+    good = valid(parsed.select("path", "byte_pos", "data", "reason"))
     return audits.payload_field_counts(good)
 
 
