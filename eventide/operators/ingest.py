@@ -21,6 +21,9 @@ from eventide.sources.log_lines import select_log_files
 EVENT_COLUMNS = ["row_key", "log_time_ms", "data", "log_date"]
 REJECT_COLUMNS = ["path", "byte_pos", "value", "reason"]
 
+# Typed event columns read back from a stored log.
+TYPED_COLUMNS = ["path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip"]
+
 # Lineage columns kept with each stored event: where and when it was written.
 LINEAGE_COLUMNS = ["path", "byte_pos", "written_at"]
 
@@ -58,9 +61,16 @@ def ingest(lines: DataFrame, root: str, since: str | _dt.date, out: str, tz: str
     return out
 
 
-def read_event_log(spark: SparkSession, out: str, lineage: bool = False) -> DataFrame:
-    """The stored event log: ``row_key, log_time_ms, data, log_date`` (and lineage)."""
+def read_event_log(spark: SparkSession, out: str, lineage: bool = False, typed: bool = False,
+                   tz: str = "UTC") -> DataFrame:
+    """The stored event log: ``row_key, log_time_ms, data, log_date`` (and lineage).
+
+    ``typed`` gives the typed event columns and ``log_date`` instead.  A filter
+    on ``log_date`` reads only those day folders.
+    """
     df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
+    if typed:
+        return typed_events(df, tz).select("log_date", *TYPED_COLUMNS)
     return df.select(*EVENT_COLUMNS, *(LINEAGE_COLUMNS if lineage else []))
 
 
@@ -72,8 +82,7 @@ def read_log_events(spark: SparkSession, out: str, tz: str = "UTC", day=None) ->
     df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
     if day is not None:
         df = df.where(F.col("log_date") == F.lit(day))
-    typed = typed_events(df, tz)
-    return typed.select("path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip")
+    return typed_events(df, tz).select(*TYPED_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:

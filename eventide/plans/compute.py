@@ -139,6 +139,5 @@ def retention_report(store: ReportStore, base: DataFrame) -> DataFrame:
 
 def last_mark(store: ReportStore) -> int | None:
     """The indicator mark of the latest batch, if any batch recorded one."""
-    rows = store.spark.read.schema(store._schema("marks", True)).parquet(store._at("marks")) \
-        .orderBy(F.col("batch_id").desc()).limit(1).collect()
+    rows = store.read("marks", keep_batch=True).orderBy(F.col("batch_id").desc()).limit(1).collect()
     return rows[0]["offset_ms"] if rows else None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import MS_PER_DAY, epoch_ms_to_date
 from eventide.operators import indicators, reports
 from eventide.operators.events import scan_time_range, to_log_events
-from eventide.operators.ingest import ingest, read_log_events
+from eventide.operators.ingest import ingest, read_event_log, read_log_events
 from eventide.operators.offsets import INDICATOR_MARK, marks_table, read_marks, settled_range
 from eventide.plans import log_jobs
 from eventide.plans.compute import (
@@ -121,10 +121,9 @@ def _run_by_day(spark: SparkSession, folder: str, name: str, base_users: DataFra
     out = job_dir(spark, name)
     ingest(log_jobs.lines_table(spark, folder), log_jobs.LOG_ROOT, log_jobs.ALL_DAYS, f"{out}/log")
     store = ReportStore(spark, f"{out}/store")
-    days = _day_batches(spark.read.option("basePath", f"{out}/log").parquet(f"{out}/log/kind=event"))
-    for batch_id, day in enumerate(days, start=1):
-        batch = read_log_events(spark, f"{out}/log", day=day)
-        run_batch(store, batch, batch_id, base_users, run=run)
+    stored = read_event_log(spark, f"{out}/log", typed=True)
+    for batch_id, day in enumerate(_day_batches(stored), start=1):
+        run_batch(store, stored.where(F.col("log_date") == F.lit(day)), batch_id, base_users, run=run)
     return store
 
 

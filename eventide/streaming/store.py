@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 
 class BatchStore:
@@ -30,8 +31,6 @@ class BatchStore:
                  by_date: Iterable[str] = ()):
         self.spark, self.path = spark, path.rstrip("/")
         self.schemas, self.by_date = dict(schemas), set(by_date)
-        for name in self.schemas:
-            self.write(name, spark.createDataFrame([], self._schema(name)), batch_id=-1, empty=True)
 
     def _schema(self, name: str, with_batch: bool = False) -> T.StructType:
         return T.StructType.fromDDL(self.schemas[name] + (", batch_id bigint" if with_batch else ""))
@@ -39,14 +38,24 @@ class BatchStore:
     def _at(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, df: DataFrame, batch_id: int, empty: bool = False) -> None:
+    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s rows of table ``name`` with ``df``."""
         parts = ["batch_id", "date"] if name in self.by_date else ["batch_id"]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(name).fields]) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("append" if empty else "overwrite").option("partitionOverwriteMode", "dynamic") \
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*parts).parquet(self._at(name))
 
+    def _table(self, name: str) -> DataFrame:
+        """All rows of ``name`` with ``batch_id``; empty before any batch wrote to it."""
+        schema = self._schema(name, True)
+        try:
+            return self.spark.read.schema(schema).parquet(self._at(name))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def read(self, name: str, before: int | None = None, upto: int | None = None,
              only: int | None = None, dates: list | None = None, keep_batch: bool = False) -> DataFrame:
         """Rows of ``name`` from batches below ``before``, up to ``upto`` or of batch ``only``.
@@ -54,7 +63,7 @@ class BatchStore:
         ``dates`` keeps only those report dates (folders of date-partitioned tables);
         ``keep_batch`` keeps the ``batch_id`` column.
         """
-        df = self.spark.read.schema(self._schema(name, True)).parquet(self._at(name))
+        df = self._table(name)
         if only is not None:
             df = df.where(F.col("batch_id") == only)
         if before is not None:
@@ -67,9 +76,8 @@ class BatchStore:
 
     def batches(self, name: str) -> list[int]:
         """Ids of the batches that wrote rows to ``name`` (a small metadata read)."""
-        rows = self.spark.read.schema(self._schema(name, True)).parquet(self._at(name)) \
-            .select("batch_id").distinct().collect()
-        return sorted(r[0] for r in rows if r[0] >= 0)
+        rows = self._table(name).select("batch_id").distinct().collect()
+        return sorted(r[0] for r in rows)
 
 
 def batch_dates(batch: DataFrame, col: str = "date") -> list:
