@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_DAY, epoch_ms_to_date
+from eventide.functions.time import MS_PER_DAY
 from eventide.operators import indicators, reports
 from eventide.operators.events import scan_time_range, to_log_events
 from eventide.operators.ingest import ingest, read_event_log, read_log_events
-from eventide.operators.offsets import INDICATOR_MARK, marks_table, read_marks, settled_range
+from eventide.operators.offsets import INDICATOR_MARK, MIN_SPAN_MS, marks_table, read_marks, settled_range
 from eventide.plans import log_jobs
 from eventide.plans.compute import (
     ReportStore,
@@ -96,7 +96,7 @@ def catch_up_indicators_job(spark: SparkSession, folder: str, step_ms: int = CAT
     if span is not None:
         last, upper = span
         batch_id = 1
-        while upper - last >= 60_000:
+        while upper - last >= MIN_SPAN_MS:
             end = min(last + step_ms, upper)
             run_batch(store, _event_log_range(spark, folder, last, end), batch_id, base, mark_ms=end)
             last, batch_id = end, batch_id + 1
