@@ -13,6 +13,8 @@ registrations up to a batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,11 +88,15 @@ def retention_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates:
 
 
 def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: DataFrame | None = None,
-              mark_ms: int | None = None, run: tuple[str, ...] = ALL_INDICATORS) -> None:
+              mark_ms: int | None = None, run: tuple[str, ...] = ALL_INDICATORS,
+              extra: Sequence[Callable[[ReportStore, DataFrame, int, list], None]] = ()) -> None:
     """Run the indicators ``run`` over one batch of typed events and record their results.
 
     Order: registrations (user table) first, then page views and new visitors,
-    then retention of each user's first event of the day, then the mark.
+    then retention of each user's first event of the day, then each ``extra``
+    indicator, then the mark.  An extra indicator is a function of the store,
+    the (persisted) batch, its id and its report dates; to stay replay-safe it
+    writes under the batch id and reads only earlier batches.
     """
     unknown = set(run) - set(ALL_INDICATORS)
     if unknown:
@@ -104,6 +110,8 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
             pv_uv_deltas(store, batch, batch_id, dates)
         if "retention" in run:
             retention_deltas(store, batch, batch_id, dates, users_as_of(store, base_users, batch_id))
+        for indicator in extra:
+            indicator(store, batch, batch_id, dates)
 
         if mark_ms is not None:
             mark = store.spark.createDataFrame([("indicator", mark_ms)], "offset_name string, offset_ms bigint")

@@ -8,6 +8,8 @@ a replayed epoch replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.events import to_log_events
@@ -15,15 +17,19 @@ from eventide.plans.compute import ReportStore, pv_uv_report, retention_report,
 
 
 class IndicatorStream:
-    """``foreachBatch`` function running the indicators over each micro-batch of records."""
+    """``foreachBatch`` function running the indicators over each micro-batch of records.
+
+    ``extra`` indicators run after the built-in ones, as in ``run_batch``.
+    """
 
-    def __init__(self, spark: SparkSession, out: str, base_users: DataFrame | None = None, tz: str = "UTC"):
+    def __init__(self, spark: SparkSession, out: str, base_users: DataFrame | None = None, tz: str = "UTC",
+                 extra: Sequence[Callable] = ()):
         self.spark, self.tz = spark, tz
         self.store = ReportStore(spark, f"{out.rstrip('/')}/store")
-        self.base_users = base_users
+        self.base_users, self.extra = base_users, list(extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_batch(self.store, to_log_events(batch, self.tz), batch_id, self.base_users)
+        run_batch(self.store, to_log_events(batch, self.tz), batch_id, self.base_users, extra=self.extra)
 
     def daily_report(self, stored: DataFrame) -> DataFrame:
         """The stored page-view report plus every micro-batch's deltas."""

@@ -61,3 +61,21 @@ def test_jdbc_sink_applies_a_batch_once(spark):
     assert spark_rows(read_report(spark, url, "report").where("id = 1").select("pv")) == [(16,)]
     with pytest.raises(ValueError):
         apply_report_deltas(spark, spark.createDataFrame([(None, DAY, 1, 1)], DELTA), url, "report", batch_id=3)
+
+
+def test_extra_indicators_run_with_the_batch(spark):
+    from eventide.plans.compute import ReportStore, run_batch
+
+    # Made-up typed events: one app, two users on one day.
+    batch = spark.createDataFrame(
+        [(1, 1, DAY, "view", "1", "userAAAA01", None, None), (2, 2, DAY, "click", "1", "userBBBB02", None, None)],
+        "log_time_ms long, time_ms long, date date, type string, aid string, uid string, tid string, ip string")
+    seen = []
+
+    def clicks(store, events, batch_id, dates):
+        seen.append((batch_id, events.where(F.col("type") == "click").count(), dates))
+
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="store-"))
+    run_batch(store, batch, 4, run=("pv_uv",), extra=[clicks])
+    assert seen == [(4, 1, [DAY])]
+    assert spark_rows(store.read("pv_uv")) == [(1, "2025-10-20", 2, 2)]
