@@ -53,11 +53,18 @@ class ReportStore(BatchStore):
         super().__init__(spark, path, _SCHEMAS, _BY_DATE)
 
 
-def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int) -> DataFrame:
-    """The user table after batch ``batch_id``: stored users merged with registrations so far."""
+def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int,
+                uids: DataFrame | None = None) -> DataFrame:
+    """The user table after batch ``batch_id``: stored users merged with registrations so far.
+
+    With ``uids`` (a column ``uid``) only those users are merged, so a batch
+    looks up its own users without rebuilding the whole table.
+    """
     regs = store.read("registrations", upto=batch_id)
     base = base_users if base_users is not None else store.spark.createDataFrame(
         [], "uid string, aid string, tid string, reg_time_ms bigint")
+    if uids is not None:
+        regs, base = regs.join(uids, "uid", "left_semi"), base.join(uids, "uid", "left_semi")
     merged = indicators.merge_user_table(base, regs)
     return merged.withColumn("reg_date", epoch_ms_to_date("reg_time_ms"))
 
@@ -74,14 +81,20 @@ def pv_uv_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: lis
 
 
 def retention_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: list,
-                     users: DataFrame) -> None:
-    """Record retention of users whose first event of a day falls in this batch."""
+                     base_users: DataFrame | None) -> None:
+    """Record retention of users whose first event of a day falls in this batch.
+
+    Registration dates come from the user table as of this batch, merged only
+    for the users being counted.
+    """
     order = [F.col("time_ms"), *nulls_last("aid")]
     firsts = first_rows(batch.where(F.col("uid").isNotNull()), DAY_KEYS, order, ["aid", "time_ms"])
     seen_days = store.read("active_days", before=batch_id).where(F.col("date").isin(dates)).select(*DAY_KEYS)
     fresh = firsts.join(seen_days, DAY_KEYS, "left_anti")
     store.write("active_days", fresh, batch_id)
-    kept = indicators.attach_registration(store.read("active_days", only=batch_id), users)
+    active = store.read("active_days", only=batch_id)
+    users = users_as_of(store, base_users, batch_id, active.select("uid").distinct())
+    kept = indicators.attach_registration(active, users)
     retention = report_deltas(indicators.retention_counts(kept), "report_time",
                               ["come3", "come5", "come7"], as_time="midnight")
     store.write("retention", retention, batch_id)
@@ -109,7 +122,7 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
         if "pv_uv" in run:
             pv_uv_deltas(store, batch, batch_id, dates)
         if "retention" in run:
-            retention_deltas(store, batch, batch_id, dates, users_as_of(store, base_users, batch_id))
+            retention_deltas(store, batch, batch_id, dates, base_users)
         for indicator in extra:
             indicator(store, batch, batch_id, dates)
 
