@@ -31,7 +31,7 @@ from eventide.session import job_dir
 LENGTH, SPREAD = 400, 200
 CORE = LENGTH - SPREAD + 1
 #: Suffixes that a task sorts at once.
-RUN_SIZE = 100_000
+RUN_SIZE = 25_000
 
 
 def anchors(data: bytes) -> np.ndarray:
@@ -107,33 +107,45 @@ def sorted_runs(parts: int) -> Callable:
     return run
 
 
+def ranges_of(covered: np.ndarray) -> list[tuple[int, int]]:
+    """First and last place of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.r_[False, covered, False]))
+    return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
+
+
 def repeated_offsets(rights: list[int], lefts: list[bytes], sizes: list[int], many: list[bool]) -> list[list[tuple[int, int]]]:
     """For sorted suffixes with one core: how far before the anchor repeated strings begin, as ranges.
 
     ``rights`` has each suffix's common prefix with the one before.  A string that begins ``d``
     bytes before the anchor repeats if another suffix shares ``LENGTH - d`` bytes to the right
-    and ``d`` to the left.
+    and ``d`` to the left.  Suffixes that share so much to the right are neighbours; sorted by
+    what is to the left, the best partner of each is a neighbour again.  So the work grows with
+    the number of suffixes, not with that of their pairs.
     """
-    found: list[list[tuple[int, int]]] = [[] for _ in lefts]
-    for i, (size, left) in enumerate(zip(sizes, lefts)):
-        if many[i] and LENGTH - size <= len(left):
-            found[i].append((LENGTH - size, len(left)))
-    for right in sorted(set(rights[1:]), reverse=True):
-        start = 0
-        for end in range(1, len(lefts) + 1):
-            if end < len(lefts) and rights[end] >= right:
-                continue
-            if end - start > 1 and right in rights[start + 1:end]:  # else nothing is new at this length
-                order = sorted(range(start, end), key=lefts.__getitem__)
-                best = [0] * (end - start)
-                for a, b in zip(order, order[1:]):
-                    n = common_prefix(lefts[a], lefts[b])
-                    best[a - start], best[b - start] = max(best[a - start], n), max(best[b - start], n)
-                for i, n in enumerate(best, start):
-                    if n >= LENGTH - right:
-                        found[i].append((LENGTH - right, n))
-            start = end
-    return found
+    if len(lefts) == 2 and not any(many):
+        near, far = LENGTH - rights[1], common_prefix(*lefts)
+        return [[(near, far)] if near <= far else []] * 2
+    n, lengths = len(lefts), np.array([len(left) for left in lefts])
+    bytes_of = np.frombuffer(b"".join(left.ljust(SPREAD, b"\0") for left in lefts), dtype=np.uint8).reshape(n, SPREAD)
+    rank, right = np.empty(n, dtype=np.int64), np.array(rights)
+    rank[sorted(range(n), key=lefts.__getitem__)] = np.arange(n)
+    best_from = np.full((SPREAD, n), -1)  # by d: bytes shared to the left with a suffix that shares enough to the right
+    for level in np.unique(right[1:])[::-1]:
+        cluster = np.cumsum(right < level)
+        order = np.lexsort((rank, cluster))
+        one, two = order[:-1], order[1:]
+        differ = bytes_of[one] != bytes_of[two]
+        shared = np.where(differ.any(axis=1), differ.argmax(axis=1), SPREAD)
+        shared = np.minimum(shared, np.minimum(lengths[one], lengths[two]))
+        shared[cluster[one] != cluster[two]] = -1
+        best = np.full(n, -1)
+        best[one] = shared
+        best[two] = np.maximum(best[two], shared)
+        best_from[LENGTH - level:] = best
+    covered = best_from >= np.arange(SPREAD)[:, None]
+    for i in np.flatnonzero(many):
+        covered[LENGTH - sizes[i]:lengths[i] + 1, i] = True
+    return [ranges_of(covered[:, i]) for i in range(n)]
 
 
 def merge_parts(table: pa.Table) -> pa.Table:
@@ -192,6 +204,7 @@ def distinct_cuts(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """``key`` and the chosen ``columns`` of ``cut_texts`` for each distinct text."""
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "suffix-dedup")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merges = 4 * parts
     texts = docs.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     copies = texts.groupBy("key").agg(F.count("*").alias("copies"))
     # Bucketed by key, the texts are shuffled once and joined twice.
@@ -205,7 +218,7 @@ def distinct_cuts(docs: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     found = spark.read.schema(found.schema).parquet(f"{folder}/anchors")
     repeated = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     places = found.join(repeated, "core").groupBy("key").agg(F.collect_list("place").alias("places"))
-    runs = distinct.join(places, "key").select("key", "text", "places").mapInArrow(sorted_runs(parts), RUN_SCHEMA)
+    runs = distinct.join(places, "key").select("key", "text", "places").mapInArrow(sorted_runs(merges), RUN_SCHEMA)
     spans = (runs.groupBy("part").applyInArrow(merge_parts, "key binary, start long, stop long")
              .groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
     cuts = distinct.join(copies, "key").join(spans, "key", "left").select("key", "text", "copies", "spans").mapInArrow(
