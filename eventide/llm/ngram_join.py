@@ -42,7 +42,7 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
 
 
 def sign(n: int, bands: int, rows: int) -> Callable:
-    """Adds to each document the key of its n-gram set, the set and a hash for each band."""
+    """Adds to each document the key of its n-gram set and a hash for each band."""
     rng = np.random.default_rng(7)
     factors = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     offsets = rng.integers(1, 1 << 63, bands * rows, dtype=np.uint64)[:, None]
@@ -50,22 +50,32 @@ def sign(n: int, bands: int, rows: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part, keys, sets, signed = batch.slice(at, 1000), [], [], []
+                part, keys, signed = batch.slice(at, 1000), [], []
                 for text in part.column("text").to_pylist():
                     grams = ngram_set(text, n)
                     if not len(grams):
-                        keys.append(None), sets.append(None), signed.append([])
+                        keys.append(None), signed.append([])
                         continue
                     lows = np.full(bands * rows, np.iinfo(np.uint64).max)
                     for i in range(0, len(grams), 2048):
                         np.minimum(lows, (grams[i:i + 2048] * factors + offsets).min(axis=1), out=lows)
                     keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
-                    sets.append(grams.tobytes())
                     signed.append([xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63)
                                    for i, band in enumerate(lows.reshape(bands, rows))])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sets, pa.binary()),
-                     pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "node", "grams", "bands"])
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(keys, pa.binary()),
+                     pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "text_hash", "node", "bands"])
+
+    return run
+
+
+def with_grams(n: int) -> Callable:
+    """Puts the n-gram set in the place of the last column, the text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [ngram_set(text, n).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())],
+                                             [*batch.schema.names[:-1], "grams"])
 
     return run
 
@@ -136,26 +146,28 @@ def join_ngrams(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: fl
     null id never names a class that has another.
     """
     spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "ngram-join")
-    texts = docs.select("doc_id", "text")
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, node binary, grams binary, bands array<long>"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long, node binary, bands array<long>"
     texts.mapInArrow(sign(n, *choose_bands(similarity, recall)), schema).write.parquet(f"{folder}/signed")
     signed = spark.read.schema(schema).parquet(f"{folder}/signed")
 
     worded = signed.where(F.col("node").isNotNull())
-    counts = worded.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    # Copies of a set have the same bands: they fall together before the shuffle.
-    banded = worded.select("node", F.explode("bands").alias("band")).distinct()
-    banded.write.parquet(f"{folder}/banded")
-    banded = spark.read.schema(banded.schema).parquet(f"{folder}/banded")
+    # One row stands for the copies of a set; a null id only if none has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    counts = worded.groupBy("node").agg(F.count("*").alias("copies"), first.alias("first"))
+    counts = counts.select("node", "copies", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("text_hash"))
+    banded = worded.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     near = banded.join(leaders.select("band", "b"), "band").where("node > b").select(F.col("node").alias("a"), "b").distinct()
     families = components(near).withColumnRenamed("root", "family")
 
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block_nodes).cast("int").alias("blocks"))
-    members = (families.join(sizes, "family").join(counts, "node")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .join(worded.select("node", "doc_id", "grams"), "node")
-               .where(F.col("doc_id").eqNullSafe(F.col("first_id"))))
+    chosen = (families.join(sizes, "family").join(counts, "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    members = (chosen.alias("c").join(texts.alias("t"), (F.col("c.text_hash") == F.col("t.text_hash"))
+                                      & F.col("c.first_id").eqNullSafe(F.col("t.doc_id")))
+               .select("family", "node", "block", "blocks", "copies", "text")
+               .mapInArrow(with_grams(n), "family binary, node binary, block int, blocks int, copies long, grams binary"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = (members.select("*", other).withColumn("low", F.least("block", "other"))
               .withColumn("high", F.greatest("block", "other")).dropDuplicates(["node", "low", "high"]))
