@@ -21,6 +21,10 @@ from eventide.sources.log_lines import select_log_files
 EVENT_COLUMNS = ["row_key", "log_time_ms", "data", "log_date"]
 REJECT_COLUMNS = ["path", "byte_pos", "value", "reason"]
 
+# Columns of the stored lines; the last two name their folders.
+STORED_SCHEMA = """row_key string, log_time_ms long, data map<string,string>, payload_time_ms long, path string,
+    byte_pos long, written_at timestamp, value string, reason string, day date, kind string, log_date date"""
+
 # Typed event columns read back from a stored log.
 TYPED_COLUMNS = ["path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip"]
 
@@ -57,10 +61,15 @@ def ingest(lines: DataFrame, root: str, since: str | _dt.date, out: str, tz: str
     identity = ["kind", "log_date", "row_key", "path", "byte_pos"]
     rows = keyed_lines(lines, root, since, tz).repartitionByRange(*identity)
     rows.dropDuplicates(identity).sortWithinPartitions("kind", "log_date", "row_key") \
-        .write.mode("overwrite").partitionBy("kind", "log_date").parquet(out)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "log_date").parquet(out)
     return out
 
 
+def stored_lines(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """Stored lines of one ``kind``; none if the log has no such line."""
+    return spark.read.schema(STORED_SCHEMA).parquet(out).where(F.col("kind") == kind)
+
+
 def read_event_log(spark: SparkSession, out: str, lineage: bool = False, typed: bool = False,
                    tz: str = "UTC") -> DataFrame:
     """The stored event log: ``row_key, log_time_ms, data, log_date`` (and lineage).
@@ -68,7 +77,7 @@ def read_event_log(spark: SparkSession, out: str, lineage: bool = False, typed:
     ``typed`` gives the typed event columns and ``log_date`` instead.  A filter
     on ``log_date`` reads only those day folders.
     """
-    df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
+    df = stored_lines(spark, out, "event")
     if typed:
         return typed_events(df, tz).select("log_date", *TYPED_COLUMNS)
     return df.select(*EVENT_COLUMNS, *(LINEAGE_COLUMNS if lineage else []))
@@ -79,7 +88,7 @@ def read_log_events(spark: SparkSession, out: str, tz: str = "UTC", day=None) ->
 
     ``day`` limits the read to one ``log_date`` folder.
     """
-    df = spark.read.option("basePath", out).parquet(f"{out}/kind=event")
+    df = stored_lines(spark, out, "event")
     if day is not None:
         df = df.where(F.col("log_date") == F.lit(day))
     return typed_events(df, tz).select(*TYPED_COLUMNS)
@@ -87,4 +96,4 @@ def read_log_events(spark: SparkSession, out: str, tz: str = "UTC", day=None) ->
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     """The stored quarantine: ``path, byte_pos, value, reason`` of rejected lines."""
-    return spark.read.option("basePath", out).parquet(f"{out}/kind=reject").select(*REJECT_COLUMNS)
+    return stored_lines(spark, out, "reject").select(*REJECT_COLUMNS)

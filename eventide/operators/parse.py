@@ -3,8 +3,8 @@
 A good line is ``{"time": <envelope epoch ms>, "data": {...}}`` whose payload
 carries a ``uid`` of at least 8 characters.  Parsing is one permissive
 ``from_json`` per line, which keeps the fields it could convert and marks the
-record corrupt otherwise; only marked lines are checked again for being one
-JSON object at all.  A second, typed parse reads the payload time, because the
+record corrupt otherwise; marked lines are checked again for being one JSON
+object at all, and a count of top-level values finds what follows an object.  A second, typed parse reads the payload time, because the
 payload map holds every value as text and cannot tell ``123`` from ``"123"``.
 """
 
@@ -29,7 +29,8 @@ MIN_UID_LENGTH = 8
 EVENT_FIELDS = ("type", "aid", "uid", "tid", "ip")
 
 ENVELOPE_SCHEMA = "time long, data map<string,string>, _corrupt string"
-ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON}
 PAYLOAD_TIME_SCHEMA = "data struct<time: long>"
 
 
@@ -55,9 +56,11 @@ def parse_lines(df: DataFrame, value: str = "line") -> DataFrame:
     content, env = F.col("_content"), F.col("_env")
     payload = F.map_filter(env["data"], lambda k, v: v.isNotNull())
     uid = payload["uid"]
+    values = F.coalesce(F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))), F.lit(0))
     reason = (
         F.when(content == "", F.lit("blank"))
-        .when(env["_corrupt"].isNotNull() & F.json_object_keys(content).isNull(), F.lit("json"))
+        .when(~content.startswith("{") | (values != 1), F.lit("json"))
+        .when(env["_corrupt"].isNotNull() & F.from_json(content, "map<string,string>", STRICT_JSON).isNull(), F.lit("json"))
         .when(env["time"].isNull(), F.lit("time"))
         .when(env["data"].isNull(), F.lit("data"))
         .when(uid.isNull() | (F.char_length(uid) < MIN_UID_LENGTH), F.lit("uid"))

@@ -10,7 +10,7 @@ from eventide.functions.time import MS_PER_DAY
 from eventide.operators import indicators, reports
 from eventide.operators.events import scan_time_range, to_log_events
 from eventide.operators.ingest import ingest, read_event_log, read_log_events
-from eventide.operators.offsets import INDICATOR_MARK, MIN_SPAN_MS, marks_table, read_marks, settled_range
+from eventide.operators.offsets import INDICATOR_MARK, MIN_SPAN_MS, marks_table
 from eventide.plans import log_jobs
 from eventide.plans.compute import (
     ReportStore,
@@ -22,7 +22,7 @@ from eventide.plans.compute import (
     stored_retention_report,
     users_as_of,
 )
-from eventide.plans.event_log_jobs import cells_in_range, cells_table
+from eventide.plans.event_log_jobs import cells_in_range, cells_table, next_range
 from eventide.session import job_dir, use_utc
 from eventide.sources.event_cells import cells_to_record
 from eventide.tables import read_table
@@ -41,7 +41,7 @@ def _event_log_range(spark: SparkSession, folder: str, start: int, end: int) ->
 
 
 def _settled(spark: SparkSession, folder: str) -> tuple[int, int] | None:
-    return settled_range(read_marks(read_table(spark, folder, "job_offsets")))
+    return next_range(spark, folder)
 
 
 def _finish(spark: SparkSession, folder: str, store: ReportStore, out: str) -> DataFrame:

@@ -9,8 +9,8 @@ from eventide.functions.keys import row_key_time_ms
 from eventide.functions.time import epoch_ms_to_date
 from eventide.operators import audits, indicators
 from eventide.operators.events import scan_key_buckets, scan_time_range, time_range, to_log_events
-from eventide.operators.offsets import read_marks, settled_range
-from eventide.session import use_utc
+from eventide.operators.offsets import INDICATOR_MARK, marks_table, read_marks, settled_range
+from eventide.session import job_dir, use_utc
 from eventide.sources.event_cells import cells_to_record, record_to_cells
 from eventide.tables import read_table
 
@@ -65,15 +65,30 @@ def bucketed_range_scan_job(spark: SparkSession, folder: str, start: str = SCAN_
     return scan_time_range(to_log_events(cells_to_record(cells)), start, end)
 
 
+def next_range(spark: SparkSession, folder: str) -> tuple[int, int] | None:
+    """The next settled range; a first run starts at the log's earliest time."""
+    marks, first = read_marks(read_table(spark, folder, "job_offsets")), None
+    if INDICATOR_MARK not in marks:
+        first = cells_table(spark, folder).agg(F.min(row_key_time_ms("row_key"))).first()[0]
+    return settled_range(marks, first_ms=first)
+
+
 def settled_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The next settled batch: from the ``indicator`` mark to three minutes behind ``ingest``."""
-    marks = read_marks(read_table(spark, folder, "job_offsets"))
-    span = settled_range(marks)
+    """The next settled batch: from the ``indicator`` mark to three minutes behind ``ingest``.
+
+    A batch with rows also writes the offsets table with the new mark, as ``job_offsets`` in a
+    job folder of its own.
+    """
+    span = next_range(spark, folder)
     cells = cells_table(spark, folder)
     if span is None:
         return to_log_events(cells_to_record(cells.where(F.lit(False))))
     start, end = span
-    return scan_time_range(to_log_events(cells_to_record(cells_in_range(cells, start, end))), start, end)
+    events = scan_time_range(to_log_events(cells_to_record(cells_in_range(cells, start, end))), start, end)
+    if not events.isEmpty():
+        marks_table(read_table(spark, folder, "job_offsets"), INDICATOR_MARK, end) \
+            .write.parquet(f"{job_dir(spark, 'settled-events')}/job_offsets")
+    return events
 
 
 def row_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:

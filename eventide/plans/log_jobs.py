@@ -15,13 +15,13 @@ from eventide.operators import approx, audits, dedup, indicators, offsets
 from eventide.operators.ingest import ingest, read_event_log, read_rejects
 from eventide.operators.parse import parse_lines, typed_events, with_row_key
 from eventide.session import job_dir, use_utc
-from eventide.sources.log_lines import distinct_lines, scan_log_files, select_log_files, spread, valid
+from eventide.sources.log_lines import distinct_lines, scan_log_files, select_log_files, valid
 from eventide.tables import read_table
 
 LOG_ROOT = "/srv/applogs"
 
-# First day of a pass over the whole log tree (before any day folder).
-ALL_DAYS = "2025-10-01"
+# First day of a pass over the whole log tree: before any day folder, as log times start in 1970.
+ALL_DAYS = "1970-01-02"
 
 # Columns of the typed events read from log lines.
 LINE_EVENT_COLUMNS = ["path", "byte_pos", "log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip"]
@@ -31,7 +31,7 @@ ORDER_IN_FILE = ["time_ms", "path", "byte_pos"]
 
 def lines_table(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, folder, "log_lines"))
+    return read_table(spark, folder, "log_lines")
 
 
 def log_events(lines: DataFrame, root: str = LOG_ROOT, since: str = ALL_DAYS, tz: str = "UTC") -> DataFrame:

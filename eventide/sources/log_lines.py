@@ -59,21 +59,6 @@ def select_log_files(lines: DataFrame, root: str, since: str | _dt.date,
         .where(F.col("day") >= F.lit(first_day))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A scan's rows spread over at least one partition per core.
-
-    Parquet scans split by row group, so a table of a few large row groups
-    gives fewer tasks than cores and leaves cores idle during the CPU-heavy
-    parse.  Only then are the rows dealt round-robin into one partition per
-    core; a scan of many files (a cluster's case) is left as it is.  Filters
-    still reach the scan below the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def valid(df: DataFrame) -> DataFrame:
     """One row per ``(path, byte_pos)`` of the lines whose ``reason`` is NULL, without ``reason``.
 
@@ -99,5 +84,5 @@ def line_end(byte_pos: Column, line: Column) -> Column:
 
 
 __all__ = ["distinct_lines", "folder_day", "is_log_file", "line_end", "scan_log_files", "select_log_files",
-           "spread", "valid"]
+           "valid"]
 

@@ -40,11 +40,10 @@ class BatchStore:
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s rows of table ``name`` with ``df``."""
-        parts = ["batch_id", "date"] if name in self.by_date else ["batch_id"]
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(name).fields]) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*parts).parquet(self._at(name))
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(name).fields])
+        # The whole batch goes, also dates that the new rows no longer have.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*(["date"] if name in self.by_date else [])).parquet(f"{self._at(name)}/batch_id={batch_id}")
 
     def _table(self, name: str) -> DataFrame:
         """All rows of ``name`` with ``batch_id``; empty before any batch wrote to it."""
