@@ -99,20 +99,20 @@ def new_keys(keys_df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFr
     return distinct.join(s, cond, "left_anti")
 
 
-def unseen_keys(batch: DataFrame, seen: DataFrame, keys: Sequence[str],
+def unseen_keys(events: DataFrame, is_new: Column, keys: Sequence[str],
                 order: Sequence[Column | str], columns: Sequence[str] | None = None) -> DataFrame:
-    """First row of each batch key that ``seen`` (earlier batches' keys) lacks.
+    """First row of each key that only rows with ``is_new`` have.
 
     NULL key parts match NULL.  Counting the result per report group gives the
-    visitors a batch adds.
+    visitors a batch adds.  One grouping finds both the first row and whether an
+    earlier one exists, so a hot key is one row per input partition.
     """
-    firsts = first_rows(batch, keys, order, columns)
-    s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        part = firsts[k].eqNullSafe(s[f"_s_{k}"])
-        cond = part if cond is None else cond & part
-    return firsts.join(s, cond, "left_anti")
+    keys = list(keys)
+    carried = [c for c in (events.columns if columns is None else columns) if c not in keys]
+    fields = [_c(o).alias(f"_o{i}") for i, o in enumerate(order)]
+    packed = F.struct(*fields, F.struct(*carried).alias("_row"))
+    return events.groupBy(*keys).agg(F.min(packed).alias("_first"), F.bool_and(is_new).alias("_new")) \
+        .where("_new").select(*keys, *[F.col(f"_first._row.{c}").alias(c) for c in carried])
 
 
 def merge_by_row_key(events: DataFrame, order: Sequence[Column | str],

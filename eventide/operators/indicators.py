@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_ms_to_date, local_text_to_epoch_ms
@@ -141,3 +141,23 @@ def daily_retention(log: DataFrame, users: DataFrame, days: Sequence[int] = RETE
     """
     kept = first_of_day(log)
     return retention_counts(attach_registration(kept, users), days)
+
+
+def retention_of_log(log: DataFrame, keep: str = "last", days: Sequence[int] = RETENTION_DAYS,
+                     tz: str = "UTC") -> DataFrame:
+    """``daily_retention`` of a log whose own registrations make the user table.
+
+    Reads the log once: a grouping by day and user gives the first event and the
+    day's last registration (``keep='first'``: its first), and the one of all days
+    is then picked among a user's days.
+    """
+    if keep not in ("last", "first"):
+        raise ValueError("keep must be 'last' or 'first'")
+    pick = F.max if keep == "last" else F.min
+    first = F.min(F.struct("time_ms", F.col("aid").isNull().alias("_no_aid"), "aid"))
+    registered = F.when(F.col("type") == REGISTER_TYPE, F.col("time_ms"))
+    daily = log.where(F.col("uid").isNotNull()).groupBy("date", "uid") \
+        .agg(first.alias("_first"), pick(registered).alias("_registered"))
+    reg_time = pick("_registered").over(Window.partitionBy("uid"))
+    kept = daily.select("date", F.col("_first.aid").alias("aid"), reg_time.alias("reg_time_ms"))
+    return retention_counts(kept.withColumn("reg_date", epoch_ms_to_date("reg_time_ms", tz)), days)

@@ -23,7 +23,7 @@ from eventide.plans.compute import (
     users_as_of,
 )
 from eventide.plans.event_log_jobs import cells_in_range, cells_table, next_range
-from eventide.session import job_dir, use_utc
+from eventide.session import job_dir, stored, use_utc
 from eventide.sources.event_cells import cells_to_record
 from eventide.tables import read_table
 
@@ -156,7 +156,8 @@ def _daily_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pv_uv_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_deltas(log_jobs.daily_pv_uv_job(spark, folder), "report_date", ["pv", "uv"])
+    deltas = reports.report_deltas(log_jobs.daily_pv_uv_job(spark, folder), "report_date", ["pv", "uv"])
+    return stored(deltas, "deltas")
 
 
 def upsert_set_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +176,7 @@ def merge_retention_report_job(spark: SparkSession, folder: str) -> DataFrame:
     counters = ["come3", "come5", "come7"]
     deltas = reports.report_deltas(log_jobs.daily_retention_job(spark, folder), "report_time", counters,
                                    as_time="midnight")
-    return reports.upsert_add(current, deltas, ["aid", "report_time"], counters)
+    return reports.upsert_add(current, stored(deltas, "deltas"), ["aid", "report_time"], counters)
 
 
 def merge_user_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,5 +197,5 @@ def backfill_report_days_job(spark: SparkSession, folder: str, first: str = BACK
     in_range = (day >= F.lit(first).cast("date")) & (day <= F.lit(last).cast("date"))
     log = log_jobs.events_job(spark, folder).where(F.col("date").between(F.lit(first).cast("date"),
                                                                           F.lit(last).cast("date")))
-    fresh = reports.report_deltas(indicators.daily_pv_uv(log), "report_date", ["pv", "uv"])
+    fresh = stored(reports.report_deltas(indicators.daily_pv_uv(log), "report_date", ["pv", "uv"]), "deltas")
     return reports.replace_range(current, fresh, ["aid", "report_date"], in_range, ["pv", "uv"])

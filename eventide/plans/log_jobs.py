@@ -14,7 +14,7 @@ from eventide.functions.time import epoch_ms_to_date, epoch_ms_to_text, epoch_ms
 from eventide.operators import approx, audits, dedup, indicators, offsets
 from eventide.operators.ingest import ingest, read_event_log, read_rejects
 from eventide.operators.parse import parse_lines, typed_events, with_row_key
-from eventide.session import job_dir, use_utc
+from eventide.session import job_dir, stored, use_utc
 from eventide.sources.log_lines import distinct_lines, scan_log_files, select_log_files, valid
 from eventide.tables import read_table
 
@@ -99,24 +99,18 @@ def user_table_first_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_registration_job(spark: SparkSession, folder: str) -> DataFrame:
-    log = events_job(spark, folder)
+    log = stored(events_job(spark, folder), "events")
     users = indicators.user_table(indicators.select_registrations(log))
     return indicators.attach_registration(log, users) \
         .select("path", "byte_pos", "uid", "date", "reg_time_ms", "reg_date")
 
 
-def _retention(spark: SparkSession, folder: str, keep: str) -> DataFrame:
-    log = events_job(spark, folder)
-    users = indicators.user_table(indicators.select_registrations(log), keep=keep)
-    return indicators.daily_retention(log, users)
-
-
 def daily_retention_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _retention(spark, folder, "last")
+    return indicators.retention_of_log(events_job(spark, folder))
 
 
 def daily_retention_first_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _retention(spark, folder, "first")
+    return indicators.retention_of_log(events_job(spark, folder), keep="first")
 
 
 def occurrence_number_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +124,7 @@ BATCH_SPLIT = "2025-11-01T00:00:00Z"
 
 def occurrence_number_continued_job(spark: SparkSession, folder: str, split: str = BATCH_SPLIT) -> DataFrame:
     """Running counts of the new batch, continuing the earlier batch's per-key totals."""
-    log = events_job(spark, folder)
+    log = stored(events_job(spark, folder), "events")
     cut = ms_literal(split)
     keys = ["date", "aid", "uid"]
     earlier = log.where(F.col("log_time_ms") < cut)
@@ -147,13 +141,9 @@ def first_occurrence_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_keys_job(spark: SparkSession, folder: str, split: str = BATCH_SPLIT) -> DataFrame:
-    log = events_job(spark, folder)
-    cut = ms_literal(split)
-    keys = ["date", "aid", "uid"]
-    seen = log.where(F.col("log_time_ms") < cut).select(*keys)
-    batch = log.where(F.col("log_time_ms") >= cut)
-    return dedup.unseen_keys(batch, seen, keys, ORDER_IN_FILE, ["path", "byte_pos"]) \
-        .select(*keys, "path", "byte_pos")
+    is_new = F.col("log_time_ms") >= ms_literal(split)
+    return dedup.unseen_keys(events_job(spark, folder), is_new, ["date", "aid", "uid"], ORDER_IN_FILE,
+                             ["path", "byte_pos"])
 
 
 def late_event_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,18 @@
 Files live under ``<root>/<yyyy-MM-dd>/...``.  Both readers produce delivered
 line records ``(path, byte_pos, line, terminated, written_at)``, the shape the
 rest of the library takes: ``byte_pos`` is the offset of the line's first byte,
-``terminated`` is false for a last line without its newline yet, and
-``written_at`` is the file's modification time when it was read.
+``terminated`` is false for a last line without its newline yet,
+``written_at`` is the file's modification time when it was read, and
+``end_pos`` is the offset just past the line's bytes in the file, which its
+text cannot tell when those bytes are not valid UTF-8.
 
 * The batch reader splits every file into byte ranges read in parallel on the
   executors; a range starts at the first line beginning inside it and ends
   with the line that crosses its end, so every line is read exactly once.
-* The stream reader's offset is, per file, the end of its last complete line.
-  Each micro-batch reads, per grown file, the bytes from the previous offset
-  up to that end, so a line still being written waits for its newline.  A
-  file whose complete part got shorter than its offset was replaced and is
-  read again from byte 0.
+* The stream reader's offset is the size of each ``.log`` file.  A micro-batch
+  reads the lines whose newline lies between the previous size and the present
+  one, so a line still being written waits for its newline.  A file shorter
+  than its offset was replaced and is read again from byte 0.
 
 Only the day folders from one day before ``since`` are listed, on the driver
 (names only); file contents are read by the executors.  Files are reached
@@ -23,12 +24,17 @@ through ``pyarrow.fs``, so local paths and object-store URIs both work.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Shape of the records both readers produce.
-LINE_SCHEMA = "path string, byte_pos bigint, line string, terminated boolean, written_at timestamp"
+LINE_SCHEMA = ("path string, byte_pos bigint, line string, terminated boolean, written_at timestamp, "
+               "end_pos bigint")
+
+# Name suffix of the files the stream tails.
+TAILED_SUFFIX = ".log"
 
 # Largest byte range one batch task reads.
 SPLIT_BYTES = 128 * 1024 * 1024
@@ -131,11 +137,18 @@ def read_range(path: str, start: int, end: int, mtime: float | None = None):
                 break
             done = raw.endswith(b"\n")
             text = (raw[:-1] if done else raw).decode("utf-8", errors="replace")
-            yield (path, pos, text, done, written)
+            yield (path, pos, text, done, written, pos + len(raw))
+
+
+def read_ended(path: str, start: int, end: int, mtime: float | None = None):
+    """Line records of the lines whose newline lies in ``[start, end)`` of one file."""
+    for record in read_range(path, complete_end(path, start), end, mtime):
+        if record[3] and record[5] <= end:
+            yield record
 
 
 def complete_end(path: str, size: int) -> int:
-    """Offset just past the last newline of a file of ``size`` bytes (0 if it has none)."""
+    """Offset just past the last newline in a file's first ``size`` bytes (0 if there is none)."""
     with _open(path) as f:
         hi = size
         while hi > 0:
@@ -205,32 +218,26 @@ class _BatchReader(DataSourceReader):
 class _StreamReader(DataSourceStreamReader):
     def __init__(self, root: str, since: str):
         self.root, self.since = root, since
-        self._ends: dict[str, tuple[int, int]] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        offsets = {}
-        for path, size, mtime in list_files(self.root, self.since):
-            known = self._ends.get(path)
-            end = known[1] if known and known[0] == size else complete_end(path, size)
-            self._ends[path] = (size, end)
-            offsets[path] = end
-        return offsets
+        return {path: size for path, size, _ in list_files(self.root, self.since) if path.endswith(TAILED_SUFFIX)}
 
     def partitions(self, start: dict, end: dict):
         ranges = []
         for path, stop in end.items():
-            begin = start.get(path, 0)
+            begin, written = start.get(path, 0), None
             if stop < begin:
-                begin = 0
-            if stop > begin:
-                ranges.append((path, begin, stop, None))
+                # A replacement may carry an older time than the file it replaces.
+                begin, written = 0, time.time()
+            ranges += [(path, at, min(at + SPLIT_BYTES, stop), written) for at in range(begin, stop, SPLIT_BYTES)]
         return pack(ranges, SPLIT_BYTES)
 
     def read(self, partition):
-        yield from _read_all(partition)
+        for path, start, end, mtime in partition.ranges:
+            yield from read_ended(path, start, end, mtime)
 
     def commit(self, end: dict) -> None:
         return None

@@ -35,7 +35,7 @@ from eventide.operators import indicators
 from eventide.operators.dedup import first_rows, null_safe_on, occurrence_number
 from eventide.operators.ingest import EVENT_COLUMNS, REJECT_COLUMNS, judge_lines
 from eventide.operators.parse import typed_events
-from eventide.sources.log_lines import distinct_lines, line_end, select_log_files
+from eventide.sources.log_lines import line_end, select_log_files
 from eventide.streaming.store import BatchStore, batch_dates
 
 # Arrival order of delivered lines.
@@ -237,7 +237,11 @@ class LivePipeline:
             .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Complete ``.log`` lines of the batch not yet ingested, each ``(path, byte_pos)`` once."""
+        """Complete ``.log`` lines of the batch not yet ingested, each once.
+
+        ``in_new_file`` marks lines of a file that replaced the one read so far; what was
+        appended to the old file before that is kept too.
+        """
         lines = select_log_files(batch, self.root, self.since)
         saved = self.store.read("file_offsets", before=batch_id, keep_batch=True) \
             .groupBy("path").agg(F.max_by(F.struct("end_pos", "last_written"), "batch_id").alias("_s")) \
@@ -245,11 +249,10 @@ class LivePipeline:
         with_saved = lines.join(saved, "path", "left")
         replaced = with_saved.where((F.col("byte_pos") == 0) & (F.col("written_at") > F.col("_last"))) \
             .groupBy("path").agg(F.min("written_at").alias("_again"))
-        keep = (F.col("_end").isNull()
-                | F.when(F.col("_again").isNotNull(), F.col("written_at") >= F.col("_again"))
-                .otherwise(F.col("byte_pos") >= F.col("_end")))
-        fresh = with_saved.join(replaced, "path", "left").where(keep).drop("_end", "_last", "_again")
-        return distinct_lines(fresh)
+        in_new_file = F.coalesce(F.col("written_at") >= F.col("_again"), F.lit(False))
+        fresh = with_saved.join(replaced, "path", "left").withColumn("in_new_file", in_new_file) \
+            .where(F.col("_end").isNull() | F.col("in_new_file") | (F.col("byte_pos") >= F.col("_end")))
+        return fresh.drop("_end", "_last", "_again").dropDuplicates(["path", "byte_pos", "in_new_file"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = self.new_lines(batch, batch_id).persist()
@@ -257,8 +260,11 @@ class LivePipeline:
             judge_lines(lines, self.tz).withColumn("batch_id", F.lit(batch_id).cast("long")) \
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
+            end = line_end(F.col("byte_pos"), F.col("line"))
+            if "end_pos" in lines.columns:
+                end = F.coalesce(F.col("end_pos"), end)
             ends = lines.groupBy("path").agg(
-                F.max(line_end(F.col("byte_pos"), F.col("line"))).alias("end_pos"),
+                F.max(F.struct("in_new_file", end.alias("end")))["end"].alias("end_pos"),
                 F.max("written_at").alias("last_written"))
             self.store.write("file_offsets", ends, batch_id)
         finally:

@@ -44,11 +44,10 @@ def test_batch_read_splits_lines_exactly(spark):
     assert spark_rows(rows) == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def test_tail_holds_partial_lines_and_rereads_replaced_files(spark):
-    root = _tree()
+def _tail(spark, root):
+    """A pipeline over the tree, a function that takes in what has arrived, and one that lists the users."""
     work = tempfile.mkdtemp(prefix="tail-")
     pipeline = LivePipeline(spark, os.path.join(work, "out"), root, "2025-10-01")
-    a = os.path.join(root, "2025-10-20/h1/a.log")
 
     def drain():
         query = start_stream(log_tree_stream(spark, root, "2025-10-01"), pipeline, os.path.join(work, "cp"))
@@ -58,6 +57,33 @@ def test_tail_holds_partial_lines_and_rereads_replaced_files(spark):
     def uids():
         return sorted(r[0] for r in pipeline.event_log().selectExpr("data['uid']").collect())
 
+    return pipeline, drain, uids
+
+
+def test_tail_goes_on_after_broken_text_and_older_replacements(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    a = os.path.join(root, "2025-10-20/h1/a.log")
+    os.makedirs(os.path.dirname(a))
+    _, drain, uids = _tail(spark, root)
+    with open(a, "wb") as f:
+        f.write(_line(1).encode() + b"\n" + b"\xff" * 99 + b"\n")  # made-up bytes that are no UTF-8
+    drain()
+    with open(a, "ab") as f:
+        f.write(_line(2).encode() + b"\n")
+    drain()
+    assert uids() == ["user000001", "user000002"]
+    with open(a, "wb") as f:
+        f.write(_line(3).encode() + b"\n")
+    os.utime(a, (1_000_000_000,) * 2)
+    drain()
+    assert uids() == ["user000001", "user000002", "user000003"]
+
+
+def test_tail_holds_partial_lines_and_rereads_replaced_files(spark):
+    root = _tree()
+    a = os.path.join(root, "2025-10-20/h1/a.log")
+    pipeline, drain, uids = _tail(spark, root)
+
     drain()
     assert uids() == ["user000001", "user000002", "user000004"]
     with open(a, "ab") as f:

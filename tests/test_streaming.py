@@ -59,6 +59,17 @@ def test_fragments_redeliveries_and_replaced_files(spark):
     assert rejects == [(POS1 + len(LINE1) + 1, "blank")]
 
 
+def test_an_append_and_a_replacement_in_one_batch(spark):
+    pipeline = _pipeline(spark, [])
+    pipeline(_frame(spark, [(A, 0, LINE0, True, _at(1))]), 0)
+    new1 = _line(5, "userCCCC03")
+    after = len(NEW0) + 1
+    pipeline(_frame(spark, [(A, POS1, LINE1, True, _at(3)), (A, 0, NEW0, True, _at(9)), (A, after, new1, True, _at(9))]), 1)
+    pipeline(_frame(spark, [(A, after + len(new1) + 1, _line(6, "userDDDD04"), True, _at(11))]), 2)
+    minutes = pipeline.event_log().select(((F.col("log_time_ms") - DAY_MS) / 60_000).cast("int"))
+    assert spark_rows(minutes) == [(1,), (2,), (3,), (5,), (6,)]
+
+
 def test_replaying_a_batch_changes_nothing(spark):
     pv_uv, firsts, numbers = LivePvUv(), FirstOccurrence(), OccurrenceNumbers()
     pipeline = _pipeline(spark, [pv_uv, firsts, numbers])
