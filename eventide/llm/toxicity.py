@@ -138,22 +138,36 @@ def words_in(text: str | None) -> set[str]:
     return words
 
 
-def worst_words(model: StringKernelSvm, most_words: int = 1_000_000) -> Callable:
-    """Adds ``worst``, the highest score of a word, to ``doc_id, text``; texts without words get the bias."""
+def word_judge(model: StringKernelSvm, most_words: int = 1_000_000) -> Callable[[list[str | None]], list[float]]:
+    """The highest score of a word for each text; texts without words get less than the bias.
+
+    Scores of words seen are kept for later texts, up to ``most_words``.
+    """
+    known: dict[str, float] = {}
+
+    def judge(texts: list[str | None]) -> list[float]:
+        worst = []
+        for at in range(0, len(texts), 200):
+            groups = [words_in(text) for text in texts[at:at + 200]]
+            new = list(set().union(*groups) - known.keys())
+            if len(known) + len(new) > most_words:
+                known.clear()
+                new = list(set().union(*groups))
+            for i in range(0, len(new), 20_000):
+                known.update(zip(new[i:i + 20_000], model.score(new[i:i + 20_000]).tolist()))
+            worst += [max(map(known.__getitem__, words), default=model.bias - 1.0) for words in groups]
+        return worst
+
+    return judge
+
+
+def worst_words(model: StringKernelSvm) -> Callable:
+    """``worst``, the highest score of a word, for each row of ``doc_id, text``."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        judge = word_judge(model)
         for batch in batches:
-            worst, texts = [], batch.column("text").to_pylist()
-            for at in range(0, len(texts), 200):
-                groups = [words_in(text) for text in texts[at:at + 200]]
-                new = list(set().union(*groups) - known.keys())
-                if len(known) + len(new) > most_words:
-                    known.clear()
-                    new = list(set().union(*groups))
-                for i in range(0, len(new), 20_000):
-                    known.update(zip(new[i:i + 20_000], model.score(new[i:i + 20_000]).tolist()))
-                worst += [max(map(known.__getitem__, words), default=model.bias - 1.0) for words in groups]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(worst, pa.float64())], ["doc_id", "worst"])
+            worst = pa.array(judge(batch.column("text").to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), worst], ["doc_id", "worst"])
 
     return measure
 
@@ -245,11 +259,12 @@ def keep_clean(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
                          .join(labels.select("doc_id", "toxic"), "doc_id"))
     if model is None:
         return docs
-    find, columns = worst_words(model), docs.columns
+    columns = docs.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = word_judge(model)
         for batch in batches:
-            worst = next(find(iter([batch.select(["doc_id", "text"])]))).column("worst").to_numpy()
+            worst = np.array(judge(batch.column("text").to_pylist()))
             yield batch.filter(pa.array(model.probability(worst) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema).select(*columns)
