@@ -204,12 +204,25 @@ def insults_of(groups: list[list[str]], least: int = 2) -> dict[str, int]:
     return found
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> StringKernelSvm | None:
-    """Fits the model on at most ``sample_docs`` rows of ``doc_id, text, toxic``; none without both labels."""
+def labelled_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """``doc_id, text, toxic`` of at most ``size`` labelled documents, each text once with its most frequent label.
+
+    Documents are picked by id and a hash of their text, so no text is shuffled.
+    """
+    hashed = texts.where("text IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
+    picked = (hashed.select("doc_id", "text_hash").join(labels.where("toxic IS NOT NULL"), "doc_id")
+              .groupBy("doc_id", "text_hash").agg(F.avg("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash").limit(size)
+              .groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
+    # ``size`` bounds the rows that are broadcast.
+    return hashed.join(F.broadcast(picked), ["doc_id", "text_hash"]).select("doc_id", "text", "toxic")
+
+
+def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
+                 sample_words: int = SAMPLE_WORDS) -> StringKernelSvm | None:
+    """Fits the model on at most ``sample_docs`` of the labelled ``texts``; none without both labels."""
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w).between(3, 40)))
-    sample = (labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-              .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["text_hash"]).drop("text_hash")).persist()
+    sample = labelled_sample(texts, labels, sample_docs).persist()
     each = sample.select("doc_id", "toxic", F.explode(words).alias("word"))
     counts = each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     telling = counts.where((F.col("toxic") >= 3) & (F.col("clean") * 50 <= F.col("toxic"))).select("word")
@@ -243,7 +256,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
     are scored each; other columns are ignored.
     """
     texts, out = docs.select("doc_id", "text"), remainder(F.col("doc_id"), folds) == 0
-    model = fit_toxicity(texts.where(~out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit_toxicity(texts.where(~out), labels.select("doc_id", "toxic"))
     if model is None:
         return texts.select("doc_id", out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -255,8 +268,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
 
 def keep_clean(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """The rows of ``docs`` whose text the model does not call toxic."""
-    model = fit_toxicity(docs.where(remainder(F.col("doc_id"), folds) != 0).select("doc_id", "text")
-                         .join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit_toxicity(docs.where(remainder(F.col("doc_id"), folds) != 0).select("doc_id", "text"),
+                         labels.select("doc_id", "toxic"))
     if model is None:
         return docs
     columns = docs.columns
