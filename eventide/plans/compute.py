@@ -14,6 +14,7 @@ registrations up to a batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,33 @@ class ReportStore(BatchStore):
         super().__init__(spark, path, _SCHEMAS, _BY_DATE)
 
 
+@dataclass(frozen=True)
+class ReportIndicator:
+    """An indicator of one's own with its own report table, to pass to ``run_batch`` as ``extra``.
+
+    ``compute`` turns a batch of typed events into rows of ``schema`` (DDL), one for each of
+    ``keys``.  The report adds up the ``adds`` columns of all batches and takes the ``sets``
+    columns from the latest batch that has the key.  A batch that runs again replaces its rows.
+    """
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+    adds: Sequence[str] = ()
+    sets: Sequence[str] = ()
+
+    def __call__(self, store: ReportStore, batch: DataFrame, batch_id: int, dates: list) -> None:
+        store.declare(self.name, self.schema)
+        store.write(self.name, self.compute(batch), batch_id)
+
+    def report(self, store: ReportStore) -> DataFrame:
+        """The report after all batches so far."""
+        store.declare(self.name, self.schema)
+        return store.read(self.name, keep_batch=True).groupBy(*self.keys).agg(
+            *[F.sum(c).alias(c) for c in self.adds], *[F.max_by(c, "batch_id").alias(c) for c in self.sets])
+
+
 def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int,
                 uids: DataFrame | None = None) -> DataFrame:
     """The user table after batch ``batch_id``: stored users merged with registrations so far.
@@ -108,8 +136,8 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
     Order: registrations (user table) first, then page views and new visitors,
     then retention of each user's first event of the day, then each ``extra``
     indicator, then the mark.  An extra indicator is a function of the store,
-    the (persisted) batch, its id and its report dates; to stay replay-safe it
-    writes under the batch id and reads only earlier batches.
+    the (persisted) batch, its id and its report dates, such as a ``ReportIndicator``;
+    to stay replay-safe it writes under the batch id and reads only earlier batches.
     """
     unknown = set(run) - set(ALL_INDICATORS)
     if unknown:

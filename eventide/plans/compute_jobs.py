@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import MS_PER_DAY
+from eventide.functions.time import MS_PER_DAY, epoch_ms_to_date
 from eventide.operators import indicators, reports
 from eventide.operators.events import scan_time_range, to_log_events
 from eventide.operators.ingest import ingest, read_event_log, read_log_events
 from eventide.operators.offsets import INDICATOR_MARK, MIN_SPAN_MS, marks_table
 from eventide.plans import log_jobs
 from eventide.plans.compute import (
+    ALL_INDICATORS,
+    ReportIndicator,
     ReportStore,
     last_mark,
     pv_uv_report,
@@ -40,6 +42,13 @@ def _event_log_range(spark: SparkSession, folder: str, start: int, end: int) ->
     return scan_time_range(to_log_events(cells_to_record(cells)), start, end)
 
 
+def _log_by_day(events: DataFrame, path: str) -> DataFrame:
+    """Typed events stored in one folder for each envelope day, so that a batch reads only its days."""
+    days = events.withColumn("log_date", epoch_ms_to_date("log_time_ms"))
+    days.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
+    return events.sparkSession.read.schema(days.schema).parquet(path)
+
+
 def _settled(spark: SparkSession, folder: str) -> tuple[int, int] | None:
     return next_range(spark, folder)
 
@@ -95,10 +104,11 @@ def catch_up_indicators_job(spark: SparkSession, folder: str, step_ms: int = CAT
     base = _base_users(spark, folder)
     if span is not None:
         last, upper = span
+        log = _log_by_day(_event_log_range(spark, folder, last, upper), f"{out}/log")
         batch_id = 1
         while upper - last >= MIN_SPAN_MS:
             end = min(last + step_ms, upper)
-            run_batch(store, _event_log_range(spark, folder, last, end), batch_id, base, mark_ms=end)
+            run_batch(store, scan_time_range(log, last, end, day_col="log_date"), batch_id, base, mark_ms=end)
             last, batch_id = end, batch_id + 1
     return _finish(spark, folder, store, out)
 
@@ -111,6 +121,27 @@ def _day_batches(log: DataFrame) -> list:
     return [r[0] for r in log.select("log_date").distinct().orderBy("log_date").collect()]
 
 
+def count_errors(batch: DataFrame) -> DataFrame:
+    return batch.where("type = 'error'").groupBy("aid", "date") \
+        .agg(F.count(F.lit(1)).alias("errors"), F.max("log_time_ms").alias("last_error_ms"))
+
+
+# Errors per app and day, with the time the latest batch last saw one.
+ERROR_WATCH = ReportIndicator("error_watch", "aid string, date date, errors bigint, last_error_ms bigint",
+                              ["aid", "date"], count_errors, adds=["errors"], sets=["last_error_ms"])
+
+
+def error_watch_job(spark: SparkSession, folder: str, run: tuple[str, ...] = ALL_INDICATORS) -> DataFrame:
+    """The error watch run beside the built-in indicators ``run``, one batch per envelope day of the event log."""
+    use_utc(spark)
+    out = job_dir(spark, "error-watch")
+    log = _log_by_day(to_log_events(cells_to_record(cells_table(spark, folder))), f"{out}/log")
+    store, base = ReportStore(spark, f"{out}/store"), _base_users(spark, folder)
+    for batch_id, day in enumerate(_day_batches(log), start=1):
+        run_batch(store, log.where(F.col("log_date") == F.lit(day)), batch_id, base, run=run, extra=[ERROR_WATCH])
+    return ERROR_WATCH.report(store)
+
+
 def _run_by_day(spark: SparkSession, folder: str, name: str, base_users: DataFrame | None,
                 run: tuple[str, ...]) -> ReportStore:
     """Ingest the lines once, then run one compute batch per envelope day, in day order.

@@ -32,6 +32,11 @@ class BatchStore:
         self.spark, self.path = spark, path.rstrip("/")
         self.schemas, self.by_date = dict(schemas), set(by_date)
 
+    def declare(self, name: str, schema: str) -> None:
+        """Add table ``name``; a name that another table has raises ``ValueError``."""
+        if self.schemas.setdefault(name, schema) != schema:
+            raise ValueError(f"table {name} exists with other columns")
+
     def _schema(self, name: str, with_batch: bool = False) -> T.StructType:
         return T.StructType.fromDDL(self.schemas[name] + (", batch_id bigint" if with_batch else ""))
 
