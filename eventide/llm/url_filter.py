@@ -45,13 +45,14 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def grams(host: Column, path: Column) -> Column:
     """Character trigrams and 4-grams of host and path, marked by where they stand.
 
-    Numbers count as one sign, and host labels that any site may have are left out.
+    Numbers in paths count as one sign.  Of the host only the top-level label is left out: which of the
+    others carry no information is for the regression to learn.
     """
     def cut(text: Column, mark: str, n: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substr(text, i, F.lit(n))))
 
-    names = F.concat(F.lit("."), F.regexp_replace(host, r"^(www|m|blog)\.|\.[a-z]+\.[a-z]+$|\.[a-z]+$", ""), F.lit("."))
+    names = F.concat(F.lit("."), F.regexp_replace(host, r"\.[^.]+$", ""), F.lit("."))
     folders = F.regexp_replace(F.lower(path), r"\d+", "0")
     return F.concat(cut(names, "h", 3), cut(names, "h", 4), cut(folders, "p", 3), cut(folders, "p", 4))
 

@@ -26,6 +26,15 @@ def test_url_rules_and_parts(spark):
     assert judge_urls(rows.limit(0), RULES).collect() == []
 
 
+def test_url_model_sees_the_name_of_the_site(spark):
+    # Made-up addresses.
+    blocked = ["https://play.casino.com/", "https://en.poker-bets.net/", "https://shop.viagra-pills.org/", "https://casino.com/"]
+    kept = ["https://play.museum.com/", "https://en.library-news.net/", "https://shop.garden-books.org/", "https://museum.com/"]
+    rows = spark.createDataFrame(list(enumerate(blocked + kept)), "page_id long, url string")
+    got = {r.page_id: (r.verdict, r.blocked_score) for r in judge_urls(rows, {}).collect()}
+    assert [got[i][0] for i in range(8)] == ["block"] * 4 + ["allow"] * 4, got
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav>
       <div class="cookie-notice">We use cookies.</div><article><h1>The &amp; title</h1><p>First  <b>para</b>graph
