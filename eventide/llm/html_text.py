@@ -25,6 +25,9 @@ ATTRIBUTE = re.compile(r"""(?:\b(?:class|id|role|aria-label|itemprop)\s*=\s*)("[
 NAME = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.
 SILENT = set("script style noscript template svg math title iframe object canvas audio video select textarea button datalist".split())
+#: Elements whose content is no markup, with what may end them.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("style", "title", "iframe", "textarea")}
+RAW["script"] = re.compile(r"<!--(?!-?>)|-->|</?script(?=[\s/>])", re.I)
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp
@@ -56,6 +59,21 @@ class Element:
         self.chars = self.linked = self.stops = self.texts = self.order = self.elements = 0
 
 
+def raw_end(page: str, tag: str, at: int) -> int:
+    """Where the closing tag stands of a raw-text element whose content begins ``at``.
+
+    After ``<!--`` a script may hold whole script elements, as in code that writes them.
+    """
+    comment = inner = False
+    for found in RAW[tag].finditer(page, at):
+        sign = found[0].lower()
+        if sign.startswith("</") and not inner:
+            return found.start()
+        comment = sign == "<!--" or comment and sign != "-->"
+        inner = comment and (sign == "<script" or inner and not sign.startswith("</"))
+    return len(page)
+
+
 def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """Block elements in page order, and blocks of text with the element that holds each."""
     elements, blocks = [Element("html", -1, 0, "")], []
@@ -80,7 +98,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         del stack[at:]
         holder = next(place for _, place in reversed(stack) if place >= 0)
 
-    for token in TOKEN.finditer(page):
+    tokens = TOKEN.finditer(page)
+    while token := next(tokens, None):
         tag = token[2]
         if tag is None:
             text = token[0]
@@ -90,6 +109,8 @@ def parse_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     elements[holder].linked += len(text)
             continue
         tag = tag.lower()
+        if tag in RAW and not token[1] and not token[3].endswith("/"):
+            tokens = TOKEN.finditer(page, raw_end(page, tag, token.end()))
         if silent:
             silent = "" if token[1] and tag == silent else silent
         elif token[1]:

@@ -47,6 +47,14 @@ def test_main_text(spark):
     assert extract_text(rows.limit(0)).collect() == []
 
 
+def test_scripts_and_styles_are_not_markup():
+    for hidden in ("<script>for(i=0;i<n;i++){t+=i}</script>", "<SCRIPT>if(a<b)s='\"'</Script >", "<style>a::before{content:'<b'}</style>",
+                   "<textarea><a '</textarea>", "<template><script>i<n</script></template>", "<script><!-- a<b </script>",
+                   "<script><!-- write('<script>i<n</script>') --></script>", "<script src='x'/>", "<title>a <b</title>"):
+        _, blocks = parse_page(f"<p>Before.</p>{hidden}<p>After.</p><script>x</script><p>End.</p>")
+        assert [text for _, text in blocks] == ["Before.", "After.", "End."], hidden
+
+
 def test_page_model_on_unseen_pages():
     rng, right, total = np.random.default_rng(99), 0, 0
     for _ in range(100):
