@@ -28,15 +28,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
             for token, i in vocabulary["model"]["vocab"].items() if token not in special}
 
 
+def read_added(path: str) -> dict[str, int]:
+    """Tokens that a tokenizer's ``.json`` adds to its vocabulary; a rank file has none."""
+    if path.endswith(".tiktoken"):
+        return {}
+    with open(path, "rb") as file:
+        tokens = json.load(file)["added_tokens"]
+    for token in tokens:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"{path}: cannot match {token['content']!r} by word or with the space around it")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 class TextEncoder:
-    """Encodes texts to 32-bit ids; names of special tokens in a text are ordinary text."""
+    """Encodes texts to 32-bit ids; an added token that a text holds becomes its single id."""
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=read_added(path))
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.array(self.bpe.encode_ordinary(text) if text else [], dtype="<u4")
+        return np.array(self.bpe.encode(text, allowed_special="all") if text else [], dtype="<u4")
 
 
 @cache

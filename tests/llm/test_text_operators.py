@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.best_fit import best_fit, pack_documents
 from eventide.llm.bloom_lm import score_language
+from eventide.llm.bpe import encoder
 from eventide.llm.fertility import judge_fertility
 from eventide.llm.ngram_join import choose_bands, join_ngrams, keep_distinct
 from eventide.llm.source_mix import apply_mix, mix_sources
@@ -85,7 +86,6 @@ def test_fertility_rejects_text_that_splits_badly(spark):
 
 def test_packing_is_a_round_trip(docs):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts, capacity = corpus(), 256
     got = pack_documents(docs, vocabulary("byte_bpe_50k.json"), capacity=capacity).toPandas()
     for doc_id, pieces in got[got.doc_id > 0].groupby("doc_id"):
@@ -100,6 +100,13 @@ def test_packing_is_a_round_trip(docs):
     assert got.sequence_id.nunique() <= 11 / 9 * fewest + 1
 
 
+def test_ids_equal_those_of_the_tokenizer():
+    path = vocabulary("byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(path), encoder(path).encode
+    for text in ("<|endoftext|>", "a  <|endoftext|>  b", "x<|endoftext|><|endoftext|>\n", "<|endoftext|", "it's 12 né\n\n c"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_places_every_document_once():
     rng = random.Random(5)
     counts = {n: rng.randint(1, 30) for n in rng.sample(range(1, 101), 40)}
