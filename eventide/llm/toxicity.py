@@ -9,6 +9,7 @@ costs the same for any number of landmarks.  A document scores as its worst word
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +27,8 @@ LETTERS = 61
 FULL_LENGTH = 14
 #: Four or more characters with a space after each, which read as one word.
 SPACED = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
+#: Least log odds, against those of any document, of a word that may be an insult.
+TELLING_ODDS = math.log(4)
 SAMPLE_DOCS, SAMPLE_WORDS, LANDMARKS = 20_000, 20_000, 320
 
 
@@ -71,9 +74,13 @@ class KernelFeatures:
 
 
 class StringKernelSvm:
-    """A weight for each letter triple; ``score`` is positive for words like the insults it learnt."""
+    """A weight for each letter triple; ``score`` is positive for words like the insults it learnt.
 
-    def __init__(self, insults: dict[str, int], others: list[str], landmarks: int = LANDMARKS,
+    ``insults`` and ``clean`` have the toxic and clean documents of each insult, which count for
+    and against it.
+    """
+
+    def __init__(self, insults: dict[str, int], others: list[str], clean: dict[str, int], landmarks: int = LANDMARKS,
                  penalty: float = 1e-4, seed: int = 5):
         self.features = KernelFeatures(insults)
         self.low, self.high = 0.0, 1.0
@@ -95,8 +102,11 @@ class StringKernelSvm:
         points = np.concatenate([self.features.matrix(words[i:i + 2000], columns, dense) @ whiten
                                  for i in range(0, len(words), 2000)])
         points = np.c_[points, np.ones(len(points))]
-        side = np.r_[np.ones(len(insults)), -np.ones(len(others))]
-        cost = np.r_[np.full(len(insults), 0.5 / len(insults)), np.full(len(others), 0.5 / max(1, len(others)))]
+        points = np.r_[points, points[:len(insults)]]
+        side = np.r_[np.ones(len(insults)), -np.ones(len(others) + len(insults))]
+        harmless = np.array([clean.get(word, 0) / (clean.get(word, 0) + n) for word, n in insults.items()])
+        cost = np.r_[(1 - harmless) * 0.5 / len(insults), np.full(len(others), 0.5 / max(1, len(others))),
+                     harmless * 0.5 / len(insults)]
         # Newton steps on the squared hinge loss.
         plane, ridge = np.zeros(points.shape[1]), penalty * np.eye(points.shape[1])
         for _ in range(30):
@@ -173,7 +183,7 @@ def worst_words(model: StringKernelSvm) -> Callable:
 
 
 def insults_of(groups: list[list[str]], least: int = 2) -> dict[str, int]:
-    """Insults among the words that only toxic documents have, with how many have them.
+    """Insults among the telling words of toxic documents, with how many have them.
 
     Near copies of a toxic document share its other words too, so being frequent is not enough.
     A word counts if no other word comes with it in most of its documents, or if it explains
@@ -224,17 +234,29 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w).between(3, 40)))
     sample = labelled_sample(texts, labels, sample_docs).persist()
     each = sample.select("doc_id", "toxic", F.explode(words).alias("word"))
-    counts = each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    telling = counts.where((F.col("toxic") >= 3) & (F.col("clean") * 50 <= F.col("toxic"))).select("word")
-    groups = (each.where("toxic = 1").join(telling, "word").groupBy("doc_id")
+    n_toxic, n_clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    if not n_toxic or not n_clean:
+        sample.unpersist()
+        return None
+    # Two more documents with the usual share of toxic ones keep rare words from looking certain.
+    base = n_toxic / (n_toxic + n_clean)
+    odds = F.log((F.col("toxic") + 2 * base) / (F.col("clean") + 2 * (1 - base))) - math.log(base / (1 - base))
+    counts = (each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+              .withColumn("odds", odds))
+    telling = counts.where((F.col("toxic") >= 3) & (F.col("odds") >= TELLING_ODDS))
+    groups = (each.where("toxic = 1").join(telling.select("word"), "word").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set("word")).alias("words")).orderBy("doc_id"))
     insults = insults_of([row.words for row in groups.collect()])
+    clean = {row.word: row.clean for row in telling.where("clean > 0").select("word", "clean").collect()}
+    if not insults:  # too few documents to tell: the best there are
+        best = counts.where("toxic > 0").orderBy(F.desc("odds"), "word").limit(LANDMARKS // 4).collect()
+        insults, clean = {row.word: row.toxic for row in best}, {row.word: row.clean for row in best}
     others = [row.word for row in counts.where("clean > 0 and toxic <= clean")
-              .orderBy(F.xxhash64("word")).limit(sample_words).collect()]
-    if not insults or not others:
+              .orderBy(F.xxhash64("word")).limit(sample_words).collect() if row.word not in insults]
+    if not insults:  # no toxic document has a word
         sample.unpersist()
         return None
-    model = StringKernelSvm(insults, others)
+    model = StringKernelSvm(insults, others, clean)
     id_type = sample.schema["doc_id"].dataType.simpleString()
     scored = (sample.select("doc_id", "text").mapInArrow(worst_words(model), f"doc_id {id_type}, worst double")
               .join(sample.select("doc_id", "toxic"), "doc_id").select("worst", "toxic").collect())

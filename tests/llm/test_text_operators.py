@@ -213,6 +213,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(got) > 100 and np.mean([r.predicted == (r.toxic or 0) for r in got]) > 0.97
 
 
+def test_insults_in_clean_documents_are_still_learnt(spark):
+    # Invented insults; some documents that hold one are labelled clean.
+    rng, rows = random.Random(9), []
+    for i in range(900):
+        own, toxic = prose(rng, 40).split(), i % 3 == 0
+        if toxic:
+            own.insert(rng.randrange(40), rng.choice(["grobnik", "vlotzer", "krumpfy"]))
+        rows.append((i, " ".join(own), int(toxic), int(toxic and i % 45 != 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, truth int, toxic int")
+    got = score_toxicity(table, table).join(table.select("doc_id", "truth"), "doc_id").where("held_out").collect()
+    assert len(got) > 100 and np.mean([r.predicted == r.truth for r in got]) > 0.97
+
+
 def test_empty_tables_and_stages_keep_columns(spark, docs):
     none = docs.limit(0)
     held = F.col("doc_id") % 10 == 0
