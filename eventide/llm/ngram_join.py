@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.graph import components
 from eventide.llm.words import window_hashes, word_hashes, words_of
-from eventide.session import job_dir
+from eventide.session import job_dir, stored
 
 BLOCK_NODES, MOST_HASHES = 512, 128
 
@@ -189,7 +189,12 @@ def join_ngrams(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: fl
 
 
 def keep_distinct(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each class; those without an id or words all stay."""
-    first = join_ngrams(docs, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return (docs.where(F.col("doc_id").isNotNull()).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns))
+    """``docs`` with one row of each class; those without words all stay.
+
+    Rows are told apart by a stored number, so ids may be null or repeated.  The row with the
+    smallest id stays, one without an id only if no other row has one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "distinct-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"), "_row")
+    first = join_ngrams(rows.select(key.alias("doc_id"), "text"), **options).where("doc_id = class_id")
+    return rows.join(first.select("doc_id._row"), "_row", "left_semi").select(*docs.columns)

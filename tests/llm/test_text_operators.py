@@ -226,6 +226,14 @@ def test_insults_in_clean_documents_are_still_learnt(spark):
     assert len(got) > 100 and np.mean([r.predicted == r.truth for r in got]) > 0.97
 
 
+def test_distinct_rows_with_null_and_repeated_ids(spark):
+    rng = random.Random(4)
+    one, two, three = (prose(rng, 80) for _ in range(3))
+    rows = [(1, one), (1, two), (None, three), (None, three), (None, one), (2, two), (3, ""), (3, "")]
+    got = keep_distinct(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([(1, one), (1, two), (None, three), (3, ""), (3, "")])
+
+
 def test_empty_tables_and_stages_keep_columns(spark, docs):
     none = docs.limit(0)
     held = F.col("doc_id") % 10 == 0
