@@ -147,14 +147,15 @@ def test_suffix_runs_merge_in_order():
             last = string
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("most_merged", [50_000, 2])  # cores merged in one place, and passages counted by hash
+def test_repeated_passages(docs, most_merged):
     texts = corpus()
     texts.append(texts[0])  # the repeated row
     seen = Counter()
     for text in texts:
         data = (text or "").encode()
         seen.update(data[i:i + LENGTH] for i in range(len(data) - LENGTH + 1))
-    for row in cut_digests(docs).collect():
+    for row in cut_digests(docs, most_merged).collect():
         data = (texts[row.doc_id] or "").encode()
         gone = np.zeros(len(data) + 1, dtype=int)
         for i in range(len(data) - LENGTH + 1):
