@@ -84,8 +84,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere too."""
-    return cut_repeats(docs)
+    """Documents without the passages of over 50 words that occur elsewhere too."""
+    return cut_repeats(docs, words=51)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -166,6 +166,17 @@ def test_repeated_passages(docs, most_merged):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("most_merged", [50_000, 1])
+def test_repeated_passages_by_words(spark, most_merged):
+    rng = random.Random(6)
+    long, short, *rest = (" ".join(prose(rng, n).split()) for n in (51, 50, 30, 20, 40, 25, 60, 9))
+    texts = [f"{rest[0]} {long} {rest[1]}", f"{rest[2]}\n{long.replace(' ', '  ')} {rest[3]}", f"{rest[4]} {short}", f"{short} {rest[5]}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(map(tuple, cut_repeats(rows, words=51, most_merged=most_merged).collect()))
+    assert len(long.encode()) < LENGTH
+    assert got == {0: f"{rest[0]} {rest[1]}", 1: f"{rest[2]}\n{rest[3]}", 2: texts[2], 3: texts[3]}
+
+
 def test_ngram_join_counts_every_link(docs):
     texts = corpus()
     def grams(text):
