@@ -28,7 +28,7 @@ FULL_LENGTH = 14
 #: Four or more characters with a space after each, which read as one word.
 SPACED = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 #: Least log odds, against those of any document, of a word that may be an insult.
-TELLING_ODDS = math.log(4)
+TELLING_ODDS = math.log(6)
 SAMPLE_DOCS, SAMPLE_WORDS, LANDMARKS = 20_000, 20_000, 320
 
 
@@ -238,9 +238,9 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     if not n_toxic or not n_clean:
         sample.unpersist()
         return None
-    # Two more documents with the usual share of toxic ones keep rare words from looking certain.
+    # One more document with the usual share of toxic ones keeps rare words from looking certain.
     base = n_toxic / (n_toxic + n_clean)
-    odds = F.log((F.col("toxic") + 2 * base) / (F.col("clean") + 2 * (1 - base))) - math.log(base / (1 - base))
+    odds = F.log((F.col("toxic") + base) / (F.col("clean") + 1 - base)) - math.log(base / (1 - base))
     counts = (each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
               .withColumn("odds", odds))
     telling = counts.where((F.col("toxic") >= 3) & (F.col("odds") >= TELLING_ODDS))
