@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -198,19 +199,18 @@ def insults_of(groups: list[list[str]], least: int = 2) -> dict[str, int]:
         with_it = Counter(other for i in docs for other in groups[i] if other != word)
         if len(docs) >= 5 and max(with_it.values(), default=0) <= 0.6 * len(docs):
             found[word] = len(docs)
-    waiting = Counter({word: len(docs) for word, docs in holders.items()})
     left = set(range(len(groups))).difference(*(holders[word] for word in found))
-    while waiting:
-        word, n = max(waiting.items(), key=lambda item: (item[1], item[0]))
-        if n < least:
-            break
-        new = holders[word] & left
-        if len(new) < n:
-            waiting[word] = len(new)
+    names = sorted(holders, reverse=True)
+    waiting = [(-len(holders[word]), i) for i, word in enumerate(names)]
+    heapify(waiting)
+    while waiting and -waiting[0][0] >= least:
+        n, i = heappop(waiting)
+        new = holders[names[i]] & left
+        if len(new) < -n:
+            heappush(waiting, (-len(new), i))
             continue
-        found[word] = len(holders[word])
+        found[names[i]] = len(holders[names[i]])
         left -= new
-        del waiting[word]
     return found
 
 
