@@ -13,6 +13,7 @@ from eventide.llm.fertility import judge_fertility
 from eventide.llm.html_text import extract_text
 from eventide.llm.ngram_join import join_ngrams, keep_distinct
 from eventide.llm.pivot_search import nearest_vectors
+from eventide.llm.quality_vote import vote_quality
 from eventide.llm.source_mix import apply_mix, mix_sources
 from eventide.llm.suffix_dedup import cut_digests, cut_repeats
 from eventide.llm.toxicity import keep_clean, remainder, score_toxicity
@@ -53,6 +54,10 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def quality_vote_job(spark: SparkSession, folder: str) -> DataFrame:
+    return vote_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def pivot_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
