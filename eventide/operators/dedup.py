@@ -88,6 +88,30 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         .drop("_chunk", "_before", "_k_chunk", *[f"_k_{k}" for k in keys])
 
 
+def latest_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str,
+                  time_col: str, out: str, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among a key's rows up to and including this one.
+
+    Rows of a key are ranked by ``order``, whose first field must be ``time_col``.  As in
+    ``occurrence_number``, a key's rows are split into short time chunks, and a chunk is told
+    the greatest value before it.  Rows with a NULL in ``keys`` get NULL.
+    """
+    keys, t = list(keys), F.col(time_col)
+    known = None
+    for k in keys:
+        known = F.col(k).isNotNull() if known is None else known & F.col(k).isNotNull()
+    tagged = df.withColumn("_chunk", ((t - F.pmod(t, F.lit(chunk_ms))) / F.lit(chunk_ms)).cast("long")) \
+        .withColumn("_value", F.when(known, _c(value)))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = tagged.where(known).groupBy(*keys, "_chunk").agg(F.max("_value").alias("_top")) \
+        .select(*keys, "_chunk", F.max("_top").over(earlier).alias("_before")).where(F.col("_before").isNotNull())
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*[_c(o) for o in order]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tagged.join(before, [*keys, "_chunk"], "left") \
+        .withColumn(out, F.greatest(F.max("_value").over(inside), F.col("_before"))) \
+        .drop("_chunk", "_value", "_before")
+
+
 def new_keys(keys_df: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct keys of ``keys_df`` absent from ``seen``, NULL matching NULL."""
     distinct = keys_df.select(*keys).distinct()

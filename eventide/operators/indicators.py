@@ -108,6 +108,30 @@ def merge_user_table(stored: DataFrame, registrations: DataFrame) -> DataFrame:
         F.max("reg_time_ms").alias("reg_time_ms"))
 
 
+# A user's state: the latest value of each column with its time; of equal times, a registration
+# beats the stored table (``new``) and then the greater text wins.
+USER_STATE_SCHEMA = ("uid string, aid_at struct<ms: bigint, new: int, value: string>, "
+                     "tid_at struct<ms: bigint, new: int, value: string>, reg_time_ms bigint")
+
+
+def user_states(users: DataFrame, new: bool) -> DataFrame:
+    """``uid, aid, tid, reg_time_ms`` rows as user states, for ``merge_states``; NULL users are skipped."""
+    t = F.coalesce(F.col("reg_time_ms"), F.lit(_EARLIEST))
+    at = [F.when(F.col(c).isNotNull(), F.struct(t.alias("ms"), F.lit(int(new)).alias("new"), F.col(c).alias("value")))
+          .alias(f"{c}_at") for c in ("aid", "tid")]
+    return users.where(F.col("uid").isNotNull()).select("uid", *at, "reg_time_ms")
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per user.  Merging in parts, in any order or more than once gives the same."""
+    return states.groupBy("uid").agg(*[F.max(c).alias(c) for c in ("aid_at", "tid_at", "reg_time_ms")])
+
+
+def users_of_states(states: DataFrame) -> DataFrame:
+    """The user table ``uid, aid, tid, reg_time_ms`` that merged states stand for."""
+    return states.select("uid", F.col("aid_at.value").alias("aid"), F.col("tid_at.value").alias("tid"), "reg_time_ms")
+
+
 def attach_registration(log: DataFrame, users: DataFrame) -> DataFrame:
     """Add each event's user ``reg_time_ms`` and ``reg_date``, matched on ``uid`` alone.
 

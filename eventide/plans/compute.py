@@ -1,14 +1,14 @@
 """The compute job: indicators over settled batches of the event log, replay-safe.
 
 Each batch ``N`` writes everything it derives under ``batch_id=N`` of a
-report store: its registrations, the visitor keys ``(date, aid, uid)`` and
+report store: the users it changed, the visitor keys ``(date, aid, uid)`` and
 active-user keys ``(date, uid)`` it saw first, its report deltas and the mark it
 reached.  Writes overwrite only that batch's partition, and a batch reads state
 only from earlier batches, so running a batch again (after a crash between
 writing and committing, or as a repeated streaming epoch) replaces its output
 instead of adding it twice.  A report is the stored table plus the sum of all
-batch deltas, and the user table is the stored one merged with all
-registrations up to a batch.
+batch deltas, and the user table is the stored one merged with the users
+changed up to a batch.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.store import BatchStore, batch_dates
-
-from eventide.functions.time import epoch_ms_to_date
 from eventide.operators import indicators
 from eventide.operators.dedup import first_rows, new_keys, nulls_last
 from eventide.operators.reports import report_deltas, upsert_add
+from eventide.streaming.store import BatchStore, batch_dates
+from eventide.streaming.users import update_users, users_as_of
 
 VISIT_KEYS = ["date", "aid", "uid"]
 DAY_KEYS = ["date", "uid"]
@@ -38,7 +37,7 @@ ALL_INDICATORS = ("users", "pv_uv", "retention")
 _BY_DATE = {"visitors", "active_days"}
 
 _SCHEMAS = {
-    "registrations": "aid string, uid string, tid string, reg_time_ms bigint",
+    "users": indicators.USER_STATE_SCHEMA,
     "visitors": "date date, aid string, uid string",
     "active_days": "date date, uid string, aid string",
     "pv_uv": "aid bigint, report_date date, pv bigint, uv bigint",
@@ -51,7 +50,7 @@ class ReportStore(BatchStore):
     """Per-batch state and deltas of the compute job, as Parquet under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMAS, _BY_DATE)
+        super().__init__(spark, path, _SCHEMAS, _BY_DATE, {"users": indicators.merge_states})
 
 
 @dataclass(frozen=True)
@@ -81,22 +80,6 @@ class ReportIndicator:
             *[F.sum(c).alias(c) for c in self.adds], *[F.max_by(c, "batch_id").alias(c) for c in self.sets])
 
 
-def users_as_of(store: ReportStore, base_users: DataFrame | None, batch_id: int,
-                uids: DataFrame | None = None) -> DataFrame:
-    """The user table after batch ``batch_id``: stored users merged with registrations so far.
-
-    With ``uids`` (a column ``uid``) only those users are merged, so a batch
-    looks up its own users without rebuilding the whole table.
-    """
-    regs = store.read("registrations", upto=batch_id)
-    base = base_users if base_users is not None else store.spark.createDataFrame(
-        [], "uid string, aid string, tid string, reg_time_ms bigint")
-    if uids is not None:
-        regs, base = regs.join(uids, "uid", "left_semi"), base.join(uids, "uid", "left_semi")
-    merged = indicators.merge_user_table(base, regs)
-    return merged.withColumn("reg_date", epoch_ms_to_date("reg_time_ms"))
-
-
 def pv_uv_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: list) -> None:
     """Record the batch's page views and the visitors no earlier batch had."""
     seen = store.read("visitors", before=batch_id).where(F.col("date").isin(dates))
@@ -108,9 +91,9 @@ def pv_uv_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: lis
     store.write("pv_uv", report_deltas(pv.unionByName(uv), "report_date", ["pv", "uv"]), batch_id)
 
 
-def retention_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates: list,
-                     base_users: DataFrame | None) -> None:
-    """Record retention of users whose first event of a day falls in this batch.
+def new_retention(store: BatchStore, batch: DataFrame, batch_id: int, dates: list,
+                  base_users: DataFrame | None) -> DataFrame:
+    """Retention of the users whose first event of a day falls in this batch, per app and day.
 
     Registration dates come from the user table as of this batch, merged only
     for the users being counted.
@@ -123,9 +106,7 @@ def retention_deltas(store: ReportStore, batch: DataFrame, batch_id: int, dates:
     active = store.read("active_days", only=batch_id)
     users = users_as_of(store, base_users, batch_id, active.select("uid").distinct())
     kept = indicators.attach_registration(active, users)
-    retention = report_deltas(indicators.retention_counts(kept), "report_time",
-                              ["come3", "come5", "come7"], as_time="midnight")
-    store.write("retention", retention, batch_id)
+    return indicators.retention_counts(kept)
 
 
 def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: DataFrame | None = None,
@@ -133,7 +114,7 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
               extra: Sequence[Callable[[ReportStore, DataFrame, int, list], None]] = ()) -> None:
     """Run the indicators ``run`` over one batch of typed events and record their results.
 
-    Order: registrations (user table) first, then page views and new visitors,
+    Order: the user table first, then page views and new visitors,
     then retention of each user's first event of the day, then each ``extra``
     indicator, then the mark.  An extra indicator is a function of the store,
     the (persisted) batch, its id and its report dates, such as a ``ReportIndicator``;
@@ -146,11 +127,13 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
     try:
         dates = batch_dates(batch)
         if "users" in run or "retention" in run:
-            store.write("registrations", indicators.select_registrations(batch), batch_id)
+            update_users(store, indicators.select_registrations(batch), batch_id, base_users)
         if "pv_uv" in run:
             pv_uv_deltas(store, batch, batch_id, dates)
         if "retention" in run:
-            retention_deltas(store, batch, batch_id, dates, base_users)
+            retention = new_retention(store, batch, batch_id, dates, base_users)
+            store.write("retention", report_deltas(retention, "report_time", ["come3", "come5", "come7"],
+                                                   as_time="midnight"), batch_id)
         for indicator in extra:
             indicator(store, batch, batch_id, dates)
 

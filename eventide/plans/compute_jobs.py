@@ -59,9 +59,7 @@ def _finish(spark: SparkSession, folder: str, store: ReportStore, out: str) -> D
     report.write.mode("overwrite").parquet(f"{out}/daily_report")
     retention_report(store, read_table(spark, folder, "retention_report")) \
         .write.mode("overwrite").parquet(f"{out}/retention_report")
-    batches = store.batches("registrations")
-    last = batches[-1] if batches else 0
-    users_as_of(store, _base_users(spark, folder), last).write.mode("overwrite").parquet(f"{out}/users")
+    users_as_of(store, _base_users(spark, folder)).write.mode("overwrite").parquet(f"{out}/users")
     mark = last_mark(store)
     offsets = read_table(spark, folder, "job_offsets")
     if mark is not None:

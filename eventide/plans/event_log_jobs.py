@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.keys import row_key_time_ms
+from eventide.functions.keys import bucket_of, row_key_time_ms
 from eventide.functions.time import epoch_ms_to_date
 from eventide.operators import audits, indicators
-from eventide.operators.events import scan_key_buckets, scan_time_range, time_range, to_log_events
+from eventide.operators.events import (
+    events_per_bucket,
+    scan_key_buckets,
+    scan_key_ranges,
+    scan_time_range,
+    time_range,
+    to_log_events,
+)
 from eventide.operators.offsets import INDICATOR_MARK, marks_table, read_marks, settled_range
 from eventide.session import job_dir, use_utc
 from eventide.sources.event_cells import cells_to_record, record_to_cells
@@ -116,3 +123,12 @@ def record_to_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     return record_to_cells(read_table(spark, folder, "known_users"), "uid")
 
 
+def key_range_scan_job(spark: SparkSession, folder: str, start: str = "20251020000000000",
+                       end: str = "20251027000000000") -> DataFrame:
+    """Events of one time range per key bucket, read by key ranges; uneven counts show a poor salt.
+
+    The buckets are looked up first, which reads the key column alone and brings back one short text each.
+    """
+    cells = cells_table(spark, folder)
+    buckets = [r.bucket for r in cells.select(bucket_of(F.col("row_key")).alias("bucket")).distinct().collect()]
+    return events_per_bucket(scan_key_ranges(cells, buckets, start, end))

@@ -58,11 +58,29 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Job folders made by this process, the only ones it may delete from.
+_made: set[str] = set()
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` lies in a job folder that this process made."""
+    return any(path == folder or path.startswith(folder + "/") for folder in _made)
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made through ``job_dir``, or a part of it; others raise ``ValueError``."""
+    if not made_here(path) or ".." in path:
+        raise ValueError(f"{path} was not made here")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run under the shared folder."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _made.add(path)
     return path
 
 

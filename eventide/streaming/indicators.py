@@ -41,5 +41,4 @@ class IndicatorStream:
 
     def users(self) -> DataFrame:
         """The user table after the last micro-batch."""
-        batches = self.store.batches("registrations")
-        return users_as_of(self.store, self.base_users, batches[-1] if batches else -1)
+        return users_as_of(self.store, self.base_users)
