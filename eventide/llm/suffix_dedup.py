@@ -323,13 +323,14 @@ def distinct_cuts(docs: DataFrame, columns: tuple[str, ...], passages: Passages,
 def cut_digests(docs: DataFrame, most_merged: int = MOST_MERGED) -> DataFrame:
     """What is left of each text of ``doc_id, text`` without the bytes of repeated passages.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.  Every occurrence of a string
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, text``, where ``text`` is what stays, without
+    halves of characters at a cut.  Every occurrence of a string
     of ``LENGTH`` bytes that occurs twice or more goes, in one text or several; texts are judged
     as given.  A null text counts as empty; repeated rows are copies like any other.
     """
-    columns = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
+    columns = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
     return (docs.select("doc_id", text_key().alias("key")).join(distinct_cuts(docs, columns, Passages(), most_merged), "key")
-            .select("doc_id", *columns))
+            .select("doc_id", *columns[:-1], F.col("kept").alias("text")))
 
 
 def cut_repeats(docs: DataFrame, words: int | None = None, most_merged: int = MOST_MERGED) -> DataFrame:
@@ -338,7 +339,9 @@ def cut_repeats(docs: DataFrame, words: int | None = None, most_merged: int = MO
     A passage has ``LENGTH`` bytes or, if given, so many ``words``, whatever the space between them.
     Halves of characters at a cut go too.  Null texts stay null.
     """
-    new = docs.withColumn("_key", text_key()).join(distinct_cuts(docs, ("kept",), Passages(words), most_merged), F.col("_key") == F.col("key"))
-    text = F.when(F.col("text").isNotNull(), F.col("kept"))
+    # Packed into one column, the documents may have columns of any names.
+    rows = docs.select(text_key().alias("key"), F.struct("*").alias("row"))
+    new = rows.join(distinct_cuts(docs, ("kept",), Passages(words), most_merged), "key")
+    text = F.when(F.col("row.text").isNotNull(), F.col("kept"))
     changed = {"text": text} | ({"n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")} if "n_chars" in docs.columns else {})
-    return new.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return new.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
