@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from eventide.llm.boosting import BoostedTrees
 from eventide.llm.sample_pages import sample_page
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|[^<]+|<""", re.S)
+#: Comments, declarations, tags and text.  In a tag, quotes enclose a value only right after its ``=``.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|\Z)|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""(?:\b(?:class|id|role|aria-label|itemprop)\s*=\s*)("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 NAME = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.

@@ -81,3 +81,15 @@ def test_nearest_vectors_match_brute_force(spark):
         got = nearest_vectors(rows, F.col("vec_id") % 50 == 0, block_rows=max(size, 60)).collect()
         assert sorted(map(tuple, got)) == want
     assert nearest_vectors(rows.limit(0), F.lit(True)).collect() == []
+
+
+def test_quotes_in_tags_swallow_no_text(spark):
+    texts = ["The first paragraph of the article says what happened on the day and why it matters to readers.",
+             "The second paragraph goes on for a while, so that the page has an article with enough text in it.",
+             "The third paragraph ends the article, and it isn't shorter than the others by more than a few words."]
+    # Made-up markup with faults: an apostrophe in a bare value, a stray quote, a quote that never closes.
+    tags = ["<p title=don't>", "<p ' class=x>", '<p title="open>']
+    body = "".join(f"{tag}{text}</p>" for tag, text in zip(tags, texts))
+    page = f"<html><body><nav><a href=/>Home</a></nav><article>{body}</article></body></html>"
+    got = extract_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()
+    assert got.text == "\n\n".join(texts)
