@@ -67,12 +67,18 @@ def made_here(path: str) -> bool:
     return any(path == folder or path.startswith(folder + "/") for folder in _made)
 
 
+def made_folders() -> set[str]:
+    """The job folders that this process made and has not deleted."""
+    return set(_made)
+
+
 def delete_made(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made through ``job_dir``, or a part of it; others raise ``ValueError``."""
     if not made_here(path) or ".." in path:
         raise ValueError(f"{path} was not made here")
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _made.discard(path)
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
