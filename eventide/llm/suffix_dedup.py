@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.suffix_runs import common_prefix, front_code, merge_runs
 from eventide.llm.words import WORD_PATTERN, word_hashes, words_of
-from eventide.session import job_dir
+from eventide.session import delete_made, job_dir, release_shuffles
 
 LENGTH = 400
 #: Anchors with one core that are merged in one place; beyond, passages are counted by hash.
@@ -298,6 +298,7 @@ def distinct_cuts(docs: DataFrame, columns: tuple[str, ...], passages: Passages,
     found = spark.read.schema(found.schema).parquet(f"{folder}/anchors")
     found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/cores")
     cores = spark.read.schema("core long, n long").parquet(f"{folder}/cores")
+    release_shuffles(spark)  # those of the texts and anchors, which are stored
     common = cores.where(F.col("n") > most_merged).select("core")
     any_common = not common.isEmpty()
     # At most one anchor in ``most_merged`` names a common core, so their table is small.
@@ -315,9 +316,16 @@ def distinct_cuts(docs: DataFrame, columns: tuple[str, ...], passages: Passages,
     spans = spans.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     cuts = distinct.join(copies, "key").join(spans, "key", "left").select("key", "text", "copies", "spans").mapInArrow(
         cut_texts(passages), "key binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    cuts.select("key", *columns).write.parquet(f"{folder}/cuts")
+    cuts = cuts.select("key", *columns)
+    cuts.write.parquet(f"{folder}/cuts")
+    schema = cuts.schema
     spark.sql(f"DROP TABLE {name}")
-    return spark.read.schema(cuts.select("key", *columns).schema).parquet(f"{folder}/cuts")
+    # The result is read from the cuts alone; the rest makes room for what follows.
+    del texts, copies, distinct, found, cores, common, rare, places, runs, spans, cuts
+    for part in ("texts", "anchors", "cores", "hashed"):
+        delete_made(spark, f"{folder}/{part}")
+    release_shuffles(spark)
+    return spark.read.schema(schema).parquet(f"{folder}/cuts")
 
 
 def cut_digests(docs: DataFrame, most_merged: int = MOST_MERGED) -> DataFrame:
