@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -81,6 +82,15 @@ def delete_made(spark: SparkSession, path: str) -> None:
     _made.discard(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished queries now.
+
+    It does so once their plans are collected as garbage, which a driver with free memory puts off.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one job run under the shared folder."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -32,8 +32,8 @@ class MergedEventLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _versions(self, before: _dt.date | None = None) -> tuple[DataFrame, dict]:
-        """All stored rows and, for each day, its latest version below ``before``."""
+    def _versions(self, before: _dt.date | None = None) -> tuple[DataFrame, dict[_dt.date, list[_dt.date]]]:
+        """All stored rows and, for each day, its versions below ``before`` in order."""
         try:
             rows = self.spark.read.schema(SCHEMA).parquet(self.path)
         except AnalysisException as e:
@@ -44,13 +44,14 @@ class MergedEventLog:
         names = rows.select("day", "rewritten_on").distinct()
         if before is not None:
             names = names.where(F.col("rewritten_on") < F.lit(before))
-        return rows, {r.day: r.version for r in names.groupBy("day").agg(F.max("rewritten_on").alias("version")).collect()}
+        return rows, {r.day: r.versions for r in names.groupBy("day")
+                      .agg(F.sort_array(F.collect_list("rewritten_on")).alias("versions")).collect()}
 
     def _read(self, rows: DataFrame, versions: dict) -> DataFrame:
-        """The rows of the given version of each day, as a filter on folders."""
+        """The rows of the last of each day's ``versions``, as a filter on folders."""
         by_version: dict = {}
-        for day, version in versions.items():
-            by_version.setdefault(version, []).append(day)
+        for day, known in versions.items():
+            by_version.setdefault(known[-1], []).append(day)
         wanted = F.lit(False)
         for version, days in by_version.items():
             wanted = wanted | ((F.col("rewritten_on") == F.lit(version)) & F.col("day").isin(days))
@@ -70,10 +71,9 @@ class MergedEventLog:
         merged.select("row_key", "fields", "day", F.lit(batch).alias("rewritten_on")).hint("rebalance", "day") \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day", "rewritten_on").parquet(self.path)
-        if made_here(self.path):  # a version that the last but one replaced is of no use any more
-            for stale in rows.where(F.col("day").isin(touched)).select("day", "rewritten_on").distinct().collect():
-                if stale.rewritten_on < versions.get(stale.day, stale.rewritten_on):
-                    delete_made(self.spark, f"{self.path}/day={stale.day}/rewritten_on={stale.rewritten_on}")
+        if made_here(self.path):  # the version just replaced stays, so that the batch can run again
+            for stale in (f"day={d}/rewritten_on={v}" for d in touched for v in versions.get(d, [])[:-1]):
+                delete_made(self.spark, f"{self.path}/{stale}")
 
     def read(self) -> DataFrame:
         """``row_key, log_time_ms, data, log_date, rewritten_on``; a field whose latest value is empty is absent."""

@@ -27,3 +27,61 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, small, job, sql):
     assert_same(job(spark, small), small, sql)
+
+
+def test_folding_keeps_reads_and_lets_the_latest_batch_run_again(spark):
+    path = job_dir(spark, "store")
+    store = BatchStore(spark, path, {"sums": "k string, n bigint"},
+                       folds={"sums": lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))})
+    row = lambda n: spark.createDataFrame([("a", n)], "k string, n long")
+    total = lambda s, **span: s.read("sums", **span).agg(F.sum("n")).first()[0]
+    for batch_id in range(6):
+        store.write("sums", row(10 ** batch_id), batch_id)
+        if batch_id in (2, 5):
+            store.fold(batch_id)
+            store.fold(batch_id)
+    assert total(store) == 111_111 and store.read("sums").count() == 1
+    # The latest batch reads what it read the first time, also after a restart.
+    again = BatchStore(spark, path, store.schemas, folds=store.folds)
+    assert total(again, before=5) == 11_111 and again.last_batch("sums") == 5
+    again.write("sums", row(100_000), 5)
+    again.write("sums", row(1_000_000), 6)
+    assert total(again) == 1_111_111 and total(again, before=6) == 111_111
+
+
+def test_merging_rewrites_only_the_days_it_touches(spark):
+    at = lambda day: dt.datetime(2025, 10, day, 12, tzinfo=dt.timezone.utc)
+    cells = lambda rows: spark.createDataFrame(rows, "row_key string, field string, value string, version_ts timestamp")
+    first, second = "aa|20251001080000000|bbbbbb", "aa|20251002080000000|bbbbbb"
+    log = MergedEventLog(spark, job_dir(spark, "merged-log"))
+    log.merge(cells([(first, "type", "view", at(2)), (first, "tid", "x", at(2)), (second, "type", "view", at(2))]), dt.date(2025, 10, 2))
+    untouched = log.read().where(F.col("row_key") == second).inputFiles()
+    late = cells([(first, "tid", "", at(3)), (first, "aid", "7", at(3))])
+    for _ in range(2):
+        log.merge(late, dt.date(2025, 10, 3))
+        got = {r.row_key: (r.data, r.rewritten_on.day) for r in log.read().collect()}
+        assert got == {first: ({"type": "view", "aid": "7"}, 3), second: ({"type": "view"}, 2)}
+    assert set(untouched) & set(log.read().where(F.col("row_key") == second).inputFiles())
+
+
+def test_visitor_numbers_last_and_spans_count_users_once(spark):
+    sets = VisitorSets(spark, job_dir(spark, "sets"))
+    visits = lambda rows: spark.createDataFrame(rows, "aid string, uid string, d string").select("aid", "uid", F.to_date("d").alias("date"))
+    sets.add(visits([("1", "a", "2025-10-06"), ("1", None, "2025-10-06"), ("1", "a", "2025-10-06")]), 1)
+    numbers = {tuple(r) for r in sets.store.read("numbers").collect()}
+    sets.add(visits([("1", "a", "2025-10-07"), ("1", "b", "2025-10-07"), (None, "b", "2025-10-07")]), 2)
+    after = [tuple(r) for r in sets.store.read("numbers").collect()]
+    assert numbers < set(after) and sorted(n for _, n in after) == [0, 1, 2]
+    got = {(r.aid, str(r.from_date), str(r.to_date)): r.visitors for r in sets.visitors(calendar_spans()).collect()}
+    assert got["1", "2025-10-06", "2025-10-06"] == 2 and got["1", "2025-10-07", "2025-10-07"] == 2
+    assert got["1", "2025-10-06", "2025-10-12"] == got["1", "2025-10-01", "2025-10-31"] == 3
+    assert got[None, "2025-10-07", "2025-10-07"] == 1
+
+
+def test_lag_of_idle_batches_and_before_the_first_event(spark):
+    at = lambda minute: dt.datetime(2025, 10, 6, 10, minute, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([(at(5), 500), (at(5), 400), (at(20), 300), (at(30), 900)], "written_at timestamp, log_time_ms long")
+    batches = spark.createDataFrame([(0, at(5), at(5)), (1, at(6), at(7)), (2, at(6), at(40))],
+                                    "batch_id long, read_until timestamp, committed_at timestamp")
+    got = sorted((r.batch_id, r.reported_ms, r.ingested_ms, r.lag_ms) for r in report_lag(events, batches).collect())
+    assert got == [(0, None, None, None), (1, 500, 500, 0), (2, 500, 900, 400)]

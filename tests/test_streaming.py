@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from eventide.streaming.live import FirstOccurrence, LivePipeline, LivePvUv, OccurrenceNumbers, start_stream
+from eventide.streaming.live import FirstOccurrence, LivePipeline, LivePvUv, LiveRetention, OccurrenceNumbers, start_stream
 from eventide.streaming.sources import LOG_LINE_SCHEMA, log_line_stream
 from tests.conftest import spark_rows
 
@@ -102,3 +102,47 @@ def test_stream_restarts_continue_counts(spark):
             assert not query.isActive
     got = spark_rows(numbers.result(pipeline.store).select("n"))
     assert got == [(1,), (1,), (2,), (3,)]
+
+
+def test_files_emptied_between_and_within_batches(spark):
+    pipeline = LivePipeline(spark, tempfile.mkdtemp(prefix="live-"), ROOT, "2025-10-01", fold_every=2)
+    # The file is emptied twice; each time it opens with the same line, and at last it is longer than before.
+    long = _line(9, "userDDDD04" * 20)
+    batches = [[(A, 0, LINE0, True, _at(1)), (A, POS1, LINE1, True, _at(2))],
+               [(A, 0, LINE0, True, _at(3)), (A, POS1, LINE1, True, _at(4)), (A, 0, LINE0, True, _at(5)),
+                (A, POS1, LINE1[:9], False, _at(6))],
+               [(A, 0, LINE0, True, _at(5)), (A, 0, long, True, _at(8)), (A, len(long) + 1, LINE1, True, _at(9))]]
+    for batch_id, rows in enumerate(batches):
+        pipeline(_frame(spark, rows), batch_id)
+    seconds = [r.written_at.second for r in pipeline.event_log(lineage=True).collect()]
+    assert sorted(seconds) == [1, 2, 3, 4, 5, 8, 9]
+
+
+def test_retention_takes_the_latest_registration_that_has_arrived(spark):
+    step = LiveRetention()
+    pipeline = _pipeline(spark, [step])
+    day = 24 * 60
+
+    def lines(first, events):
+        return [(f"{ROOT}/2025-10-20/h{i}/a.log", 0, _line(minute, "userAAAA01", kind), True, _at(i))
+                for i, (minute, kind) in enumerate(events, start=first)]
+
+    # Registered on day 0 and again on day 2; an older registration, of day 1, arrives late.
+    pipeline(_frame(spark, lines(1, [(0, "register"), (2 * day, "register"), (day, "register"), (5 * day, "view")])), 0)
+    pipeline(_frame(spark, lines(9, [(7 * day, "view"), (3 * day, "register")])), 1)
+    got = {r.date.day - 20: (r.come3, r.come5, r.come7) for r in step.result(pipeline.store).collect()}
+    assert got == {0: (0, 0, 0), 1: (0, 0, 0), 2: (0, 0, 0), 3: (0, 0, 0), 5: (1, 0, 0), 7: (0, 1, 0)}
+
+
+def test_closed_days_leave_the_state(spark):
+    step = FirstOccurrence(grace=dt.timedelta(hours=24))
+    pipeline = LivePipeline(spark, tempfile.mkdtemp(prefix="live-"), ROOT, "2025-10-01", [step], fold_every=1)
+    at = lambda day: dt.datetime(2025, 10, day, 12, tzinfo=dt.timezone.utc)
+    path = f"{ROOT}/2025-10-20/h%d/a.log"
+    for batch_id, day in enumerate((20, 21, 23)):
+        rows = [(path % day, 0, _line((day - 20) * 24 * 60, "userAAAA01"), True, at(day)),
+                (path % (day + 50), 0, _line(0, "userLATE01"), True, at(day))]
+        pipeline(_frame(spark, rows), batch_id)
+    assert {r.date.day for r in pipeline.store.read("seen").collect()} == {23}
+    assert spark_rows(step.result(pipeline.store).select(F.dayofmonth("date"), "uid")) == \
+        [(20, "userAAAA01"), (20, "userLATE01"), (21, "userAAAA01"), (23, "userAAAA01")]
