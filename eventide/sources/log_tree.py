@@ -4,17 +4,19 @@ Files live under ``<root>/<yyyy-MM-dd>/...``.  Both readers produce delivered
 line records ``(path, byte_pos, line, terminated, written_at)``, the shape the
 rest of the library takes: ``byte_pos`` is the offset of the line's first byte,
 ``terminated`` is false for a last line without its newline yet,
-``written_at`` is the file's modification time when it was read, and
-``end_pos`` is the offset just past the line's bytes in the file, which its
+``written_at`` is the file's modification time when it was read (in a stream: the
+time at which the lines were found), and ``end_pos`` is the offset just past the line's bytes in the file, which its
 text cannot tell when those bytes are not valid UTF-8.
 
 * The batch reader splits every file into byte ranges read in parallel on the
   executors; a range starts at the first line beginning inside it and ends
   with the line that crosses its end, so every line is read exactly once.
-* The stream reader's offset is the size of each ``.log`` file.  A micro-batch
-  reads the lines whose newline lies between the previous size and the present
-  one, so a line still being written waits for its newline.  A file shorter
-  than its offset was replaced and is read again from byte 0.
+* The stream reader's offset is the size of each ``.log`` file and a digest of the
+  bytes before it.  A micro-batch reads the lines whose newline lies between the
+  previous size and the present one, so a line still being written waits for
+  its newline.  A file that is shorter than its offset, or has other bytes
+  before it, was emptied or replaced and is read again from byte 0, however
+  far it has grown since.
 
 Only the day folders from one day before ``since`` are listed, on the driver
 (names only); file contents are read by the executors.  Files are reached
@@ -24,6 +26,7 @@ through ``pyarrow.fs``, so local paths and object-store URIs both work.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,9 @@ OPEN_COST_BYTES = 4 * 1024 * 1024
 # Bytes read per step when looking back for a file's last newline.
 TAIL_STEP = 64 * 1024
 
+# Bytes before an offset that tell whether a file still has the content that was read.
+DIGEST_BYTES = 1024
+
 SOURCE_NAME = "eventide_log_tree"
 
 
@@ -147,6 +153,13 @@ def read_ended(path: str, start: int, end: int, mtime: float | None = None):
             yield record
 
 
+def tail_digest(path: str, size: int) -> str:
+    """Digest of the last ``DIGEST_BYTES`` of a file's first ``size`` bytes; log lines differ by their times."""
+    with _open(path) as f:
+        f.seek(max(0, size - DIGEST_BYTES))
+        return hashlib.md5(f.read(min(size, DIGEST_BYTES)), usedforsecurity=False).hexdigest()
+
+
 def complete_end(path: str, size: int) -> int:
     """Offset just past the last newline in a file's first ``size`` bytes (0 if there is none)."""
     with _open(path) as f:
@@ -216,23 +229,34 @@ class _BatchReader(DataSourceReader):
 
 
 class _StreamReader(DataSourceStreamReader):
+    """Offsets are ``{path: [size, digest of the bytes before it]}``."""
+
     def __init__(self, root: str, since: str):
         self.root, self.since = root, since
+        self.known: dict[str, tuple] = {}  # files that have not changed are not opened again
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        return {path: size for path, size, _ in list_files(self.root, self.since) if path.endswith(TAILED_SUFFIX)}
+        found = {}
+        for path, size, mtime in list_files(self.root, self.since):
+            if path.endswith(TAILED_SUFFIX):
+                seen = self.known.get(path)
+                found[path] = seen if seen and seen[:2] == (size, mtime) else (size, mtime, tail_digest(path, size))
+        self.known = found
+        return {path: [size, digest] for path, (size, _, digest) in found.items()}
 
     def partitions(self, start: dict, end: dict):
-        ranges = []
-        for path, stop in end.items():
-            begin, written = start.get(path, 0), None
-            if stop < begin:
-                # A replacement may carry an older time than the file it replaces.
-                begin, written = 0, time.time()
-            ranges += [(path, at, min(at + SPLIT_BYTES, stop), written) for at in range(begin, stop, SPLIT_BYTES)]
+        # One time for the whole batch: a replacement may carry an older one than the file it replaces.
+        ranges, now = [], time.time()
+        for path, (stop, digest) in end.items():
+            begin, before = start.get(path, [0, None])
+            if [stop, digest] == [begin, before]:
+                continue
+            if stop <= begin or begin and tail_digest(path, begin) != before:
+                begin = 0
+            ranges += [(path, at, min(at + SPLIT_BYTES, stop), now) for at in range(begin, stop, SPLIT_BYTES)]
         return pack(ranges, SPLIT_BYTES)
 
     def read(self, partition):

@@ -96,3 +96,20 @@ def test_tail_holds_partial_lines_and_rereads_replaced_files(spark):
     drain()
     assert uids() == ["user000001", "user000002", "user000003", "user000004", "user000008"]
     assert spark_rows(pipeline.rejects().select("reason")) == [("blank",)]
+
+
+def test_tail_rereads_files_that_were_emptied_and_outgrew_their_size(spark):
+    root = tempfile.mkdtemp(prefix="tree-")
+    a = os.path.join(root, "2025-10-20/h1/a.log")
+    os.makedirs(os.path.dirname(a))
+    _, drain, uids = _tail(spark, root)
+    # Each content is longer than the one before it, but for the last, which is as long; all open with one line.
+    for users in ([1, 2], [1, 3, 4], [1, 5, 6, 7], [1, 8, 6, 7]):
+        with open(a, "w") as f:
+            f.write("".join(_line(n) + "\n" for n in users))
+        drain()
+        with open(a, "a") as f:
+            f.write(_line(users[-1] + 90) + "\n")
+        drain()
+    want = [1, 2, 92, 1, 3, 4, 94, 1, 5, 6, 7, 97, 1, 8, 6, 7, 97]
+    assert uids() == sorted(f"user{n:06d}" for n in want)
