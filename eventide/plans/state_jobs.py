@@ -6,6 +6,8 @@ A batch is one UTC day of envelope times, or of write times for the event log, i
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from eventide.operators import indicators
 from eventide.operators.ingest import ingest, read_event_log
 from eventide.operators.lag import report_lag
 from eventide.operators.parse import parse_lines, typed_events
+from eventide.operators.reports import report_versions
 from eventide.plans import log_jobs
 from eventide.plans.compute import new_retention
 from eventide.plans.event_log_jobs import cells_table
@@ -95,6 +98,20 @@ def state_compaction_job(spark: SparkSession, folder: str, fold_every: int = FOL
     return snapshots
 
 
+def report_as_of_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the page-view and visitor report, so that it can be read as of any earlier day."""
+    out, step = job_dir(spark, "report-versions"), LivePvUv()
+    log, days = _events_by_day(spark, folder, out)
+    store = BatchStore(spark, f"{out}/state", step.schemas, step.by_date)
+    for day in days:
+        events = log.where(F.col("log_date") == F.lit(day)).persist()
+        # A day's number since 1970 is its batch id.
+        step.run(store, events, (day - datetime.date(1970, 1, 1)).days, batch_dates(events))
+        events.unpersist()
+    deltas = store.read("pv_uv", keep_batch=True).withColumn("batch", F.date_from_unix_date(F.col("batch_id").cast("int")))
+    return report_versions(deltas, ["aid", "date"], ["pv", "uv"], "batch")
+
+
 def visitor_bitmaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact visitors of each app per day, calendar week and month, from stored visitor sets alone."""
     out = job_dir(spark, "visitor-bitmaps")

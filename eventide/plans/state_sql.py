@@ -59,3 +59,13 @@ STATE_COMPACTION = "WITH" + LOG_EVENTS + """,
         FROM K JOIN S ON batch <= batches GROUP BY batches, aid, date)
 SELECT V.*, coalesce(come3, 0) AS come3, coalesce(come5, 0) AS come5, coalesce(come7, 0) AS come7
 FROM V LEFT JOIN C ON C.batches = V.batches AND C.aid IS NOT DISTINCT FROM V.aid AND C.date = V.date"""
+
+REPORT_AS_OF_BATCH = "WITH" + LOG_EVENTS + """,
+  N AS (SELECT aid, date, uid, CAST(make_timestamp(log_time_ms * 1000) AS DATE) AS batch FROM LD),
+  T AS (SELECT *, lead(batch) OVER (PARTITION BY aid, date ORDER BY batch) AS to_batch
+        FROM (SELECT DISTINCT aid, date, batch FROM N)),
+  V AS (SELECT T.aid, T.date, T.batch AS from_batch, T.to_batch, N.uid, count(*) AS n
+        FROM T JOIN N ON N.aid IS NOT DISTINCT FROM T.aid AND N.date = T.date AND N.batch <= T.batch
+        GROUP BY T.aid, T.date, T.batch, T.to_batch, N.uid)
+SELECT aid, date, from_batch, to_batch, CAST(sum(n) AS BIGINT) AS pv, count(*) AS uv
+FROM V GROUP BY aid, date, from_batch, to_batch"""

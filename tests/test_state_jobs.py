@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.lag import report_lag
+from eventide.operators.reports import report_as_of, report_versions
 from eventide.plans import state_jobs, state_sql
 from eventide.plans.event_log_jobs import key_range_scan_job
 from eventide.session import job_dir
@@ -20,6 +21,7 @@ CASES = [
     (key_range_scan_job, state_sql.KEY_RANGE_SCAN),
     (state_jobs.merge_late_events_job, state_sql.MERGE_LATE_EVENTS),
     (state_jobs.visitor_bitmaps_job, state_sql.VISITOR_BITMAPS),
+    (state_jobs.report_as_of_batch_job, state_sql.REPORT_AS_OF_BATCH),
     (state_jobs.state_compaction_job, state_sql.STATE_COMPACTION),
 ]
 
@@ -85,3 +87,10 @@ def test_lag_of_idle_batches_and_before_the_first_event(spark):
                                     "batch_id long, read_until timestamp, committed_at timestamp")
     got = sorted((r.batch_id, r.reported_ms, r.ingested_ms, r.lag_ms) for r in report_lag(events, batches).collect())
     assert got == [(0, None, None, None), (1, 500, 500, 0), (2, 500, 900, 400)]
+
+
+def test_report_can_be_read_as_of_any_batch(spark):
+    deltas = spark.createDataFrame([("1", 1, 5), ("1", 3, 2), (None, 2, 7)], "aid string, batch int, pv long")
+    versions = report_versions(deltas, ["aid"], ["pv"], "batch")
+    as_of = lambda batch: {r.aid: r.pv for r in report_as_of(versions, batch).collect()}
+    assert [as_of(batch) for batch in range(4)] == [{}, {"1": 5}, {"1": 5, None: 7}, {"1": 7, None: 7}]
