@@ -108,8 +108,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, **budget) -> DataFrame:
     folder = job_dir(spark, "source-mix")
     keyed.write.parquet(f"{folder}/keyed")  # texts are read once
     keyed = spark.read.schema(keyed.schema).parquet(f"{folder}/keyed")
+    # Stored, the plan has a known size: with few sources Spark broadcasts it, and a large source stays spread.
+    mix_plan(keyed, **budget).write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
     times = (F.col("epochs") + (F.col("key") <= F.col("cut")).cast("long")).cast("long")
-    return (keyed.alias("k").join(mix_plan(keyed, **budget).alias("p"),
+    return (keyed.alias("k").join(plan.alias("p"),
                                   F.col("k.source").eqNullSafe(F.col("p.source")))
             .select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
                     (F.col("size") * times).alias("taken")))
