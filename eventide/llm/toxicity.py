@@ -30,7 +30,10 @@ FULL_LENGTH = 14
 SPACED = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 #: Least log odds, against those of any document, of a word that may be an insult.
 TELLING_ODDS = math.log(6)
-SAMPLE_DOCS, SAMPLE_WORDS, LANDMARKS = 20_000, 20_000, 320
+#: Longer words, such as text without spaces, are read as all their runs of ``RUN`` characters.
+LONGEST, RUN = 40, 5
+#: Labelled documents to learn from, and how many of the clean ones show harmless words.
+SAMPLE_DOCS, CLEAN_DOCS, LANDMARKS = 20_000, 1_000, 320
 
 
 class KernelFeatures:
@@ -100,10 +103,10 @@ class StringKernelSvm:
         values, vectors = np.linalg.eigh(dense.T @ dense)
         good = values > 1e-6 * values[-1]
         whiten = vectors[:, good] / np.sqrt(values[good])
-        points = np.concatenate([self.features.matrix(words[i:i + 2000], columns, dense) @ whiten
-                                 for i in range(0, len(words), 2000)])
-        points = np.c_[points, np.ones(len(points))]
-        points = np.r_[points, points[:len(insults)]]
+        points = np.ones((len(words) + len(insults), int(good.sum()) + 1), dtype=np.float32)
+        for i in range(0, len(words), 2000):
+            points[i:min(i + 2000, len(words)), :-1] = self.features.matrix(words[i:i + 2000], columns, dense) @ whiten
+        points[len(words):] = points[:len(insults)]
         side = np.r_[np.ones(len(insults)), -np.ones(len(others) + len(insults))]
         harmless = np.array([clean.get(word, 0) / (clean.get(word, 0) + n) for word, n in insults.items()])
         cost = np.r_[(1 - harmless) * 0.5 / len(insults), np.full(len(others), 0.5 / max(1, len(others))),
@@ -111,9 +114,14 @@ class StringKernelSvm:
         # Newton steps on the squared hinge loss.
         plane, ridge = np.zeros(points.shape[1]), penalty * np.eye(points.shape[1])
         for _ in range(30):
-            near = side * (points @ plane) < 1
-            inner = points[near] * cost[near, None]
-            new = np.linalg.solve(ridge + inner.T @ points[near], inner.T @ side[near])
+            curve, slope = ridge.copy(), np.zeros(len(plane))
+            for i in range(0, len(points), 20_000):
+                rows, sign = points[i:i + 20_000].astype(float), side[i:i + 20_000]
+                near = sign * (rows @ plane) < 1
+                inner = rows[near] * cost[i:i + 20_000][near, None]
+                curve += inner.T @ rows[near]
+                slope += inner.T @ sign[near]
+            new = np.linalg.solve(curve, slope)
             done, plane = np.allclose(new, plane, atol=1e-8), new
             if done:
                 break
@@ -143,12 +151,28 @@ class StringKernelSvm:
 
 
 def words_in(text: str | None) -> set[str]:
+    """The words of a text, those written with spaces between their letters too; long ones as runs."""
     text = (text or "").lower()
     words = set(text.split())
     words.update("".join(run.split()) for run in SPACED.findall(text))
+    for word in [word for word in words if len(word) > LONGEST]:
+        words.remove(word)
+        words.update(word[i:i + RUN] for i in range(len(word) - RUN + 1))
     return words
 
 
+def each_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row ``doc_id, toxic, word`` for each distinct word of each text."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 100):
+            part = batch.slice(i, 100)
+            words = [sorted(words_in(text)) for text in part.column("text").to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(words)), [len(w) for w in words]), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(row), part.column("toxic").take(row),
+                                              pa.array([word for w in words for word in w], pa.string())],
+                                             ["doc_id", "toxic", "word"])
+
+
 def word_judge(model: StringKernelSvm, most_words: int = 1_000_000) -> Callable[[list[str | None]], list[float]]:
     """The highest score of a word for each text; texts without words get less than the bias.
 
@@ -229,11 +253,15 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
-                 sample_words: int = SAMPLE_WORDS) -> StringKernelSvm | None:
-    """Fits the model on at most ``sample_docs`` of the labelled ``texts``; none without both labels."""
-    words = F.array_distinct(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w).between(3, 40)))
+                 clean_docs: int = CLEAN_DOCS) -> StringKernelSvm | None:
+    """Fits the model on at most ``sample_docs`` of the labelled ``texts``; none without both labels.
+
+    All their words may be insults.  Every word of ``clean_docs`` clean ones stands for harmless words.
+    """
     sample = labelled_sample(texts, labels, sample_docs).persist()
-    each = sample.select("doc_id", "toxic", F.explode(words).alias("word"))
+    id_type = sample.schema["doc_id"].dataType.simpleString()
+    word_schema = f"doc_id {id_type}, toxic int, word string"
+    each = sample.select("doc_id", "toxic", "text").mapInArrow(each_word, word_schema)
     n_toxic, n_clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
     if not n_toxic or not n_clean:
         sample.unpersist()
@@ -242,7 +270,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     base = n_toxic / (n_toxic + n_clean)
     odds = F.log((F.col("toxic") + base) / (F.col("clean") + 1 - base)) - math.log(base / (1 - base))
     counts = (each.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-              .withColumn("odds", odds))
+              .withColumn("odds", odds).persist())
     telling = counts.where((F.col("toxic") >= 3) & (F.col("odds") >= TELLING_ODDS))
     groups = (each.where("toxic = 1").join(telling.select("word"), "word").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set("word")).alias("words")).orderBy("doc_id"))
@@ -251,13 +279,15 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     if not insults:  # too few documents to tell: the best there are
         best = counts.where("toxic > 0").orderBy(F.desc("odds"), "word").limit(LANDMARKS // 4).collect()
         insults, clean = {row.word: row.toxic for row in best}, {row.word: row.clean for row in best}
-    others = [row.word for row in counts.where("clean > 0 and toxic <= clean")
-              .orderBy(F.xxhash64("word")).limit(sample_words).collect() if row.word not in insults]
+    harmless = (sample.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(clean_docs)
+                .select("doc_id", "toxic", "text").mapInArrow(each_word, word_schema).select("word").distinct()
+                .join(counts.where("toxic <= clean"), "word", "left_semi"))
+    others = sorted({row.word for row in harmless.collect()} - insults.keys())
+    counts.unpersist()
     if not insults:  # no toxic document has a word
         sample.unpersist()
         return None
     model = StringKernelSvm(insults, others, clean)
-    id_type = sample.schema["doc_id"].dataType.simpleString()
     scored = (sample.select("doc_id", "text").mapInArrow(worst_words(model), f"doc_id {id_type}, worst double")
               .join(sample.select("doc_id", "toxic"), "doc_id").select("worst", "toxic").collect())
     sample.unpersist()

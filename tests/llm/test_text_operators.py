@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from eventide.llm.best_fit import best_fit, pack_documents
 from eventide.llm.bloom_lm import score_language
 from eventide.llm.bpe import encoder
-from eventide.llm.fertility import judge_fertility
+from eventide.llm.fertility import judge_fertility, script
 from eventide.llm.ngram_join import choose_bands, join_ngrams, keep_distinct
 from eventide.llm.source_mix import apply_mix, mix_sources
 from eventide.llm.suffix_dedup import LENGTH, cut_digests, cut_repeats
@@ -72,6 +72,9 @@ def test_fertility_counts(docs):
         repeated = {j for i in range(len(own) - 4) if runs[tuple(own[i:i + 5])] > 1 for j in range(i, i + 5)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (
             len(own), sum(len(w.decode()) for w in own), len(repeated))
+        lines = [line for line in (texts[row.doc_id] or "").split("\n") if words(line)]
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in texts[row.doc_id] or "")
+        assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.base_failed == (len(own) < 10 or len(repeated) * 100 > 20 * len(own))
         assert not (row.base_failed and row.kept)
 
@@ -84,6 +87,23 @@ def test_fertility_rejects_text_that_splits_badly(spark):
     assert kept == set(range(60))
 
 
+def test_fertility_of_rare_languages(spark):
+    # Invented texts; the languages other than "en" have one or two documents, and some only junk.
+    rng = random.Random(2)
+    common = "the committee will meet again on thursday to discuss new schools in northern district with people from other cities".split()
+    english = [" ".join(rng.choices(common, k=150)) for _ in range(60)]
+    junk = [" ".join("".join(rng.choices("QXZKVW0123456789", k=4)) for _ in range(150)) for _ in range(2)]
+    rows = [(i, text, "en") for i, text in enumerate(english)] + [(60, prose(rng, 150), "fi"), (61, junk[0], "fi"), (62, junk[1], "is")]
+    table = spark.createDataFrame(rows + [(63, prose(rng, 150), None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in judge_fertility(table, vocabulary("byte_bpe_multi_50k.tiktoken")).where("kept").collect()}
+    assert kept == set(range(61)) | {63}
+
+
+def test_script_of_a_text():
+    texts = ["plain", "né à 12", "\u043f\u0440\u0438\u0432\u0435\u0442 12", "\u65e5\u672c\u8a9e abc", "", None, "\u2026"]
+    assert [script(text) for text in texts] == ["LATIN", "LATIN", "CYRILLIC", "LATIN", "", "", ""]
+
+
 def test_packing_is_a_round_trip(docs):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     texts, capacity = corpus(), 256
@@ -225,6 +245,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(got) > 100 and np.mean([r.predicted == (r.toxic or 0) for r in got]) > 0.97
 
 
+@pytest.mark.parametrize("insult, gap", [("qv", " "), ("grobnik", ""), ("grobnikvlotzerkrumpfygrobnikvlotzerkrumpfy", " ")])
+def test_insults_of_any_length_and_in_text_without_spaces(spark, insult, gap):
+    # Invented insults.
+    rng, rows = random.Random(7), []
+    for i in range(800):
+        own, toxic = prose(rng, 40).split(), int(i % 3 == 0)
+        if toxic:
+            own.insert(rng.randrange(40), insult)
+        rows.append((i, gap.join(own), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = score_toxicity(table, table).join(table.select("doc_id", "toxic"), "doc_id").where("held_out").collect()
+    assert len(got) > 100 and np.mean([r.predicted == r.toxic for r in got]) > 0.97
+
+
 def test_insults_in_clean_documents_are_still_learnt(spark):
     # Invented insults; some documents that hold one are labelled clean.
     rng, rows = random.Random(9), []
