@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
-from unicodedata import name
+from unicodedata import decomposition, name
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ def parts_of_characters(vocabulary: str) -> np.ndarray:
 def script_of_block(block: int) -> str:
     """Script of the last letter among 128 code points, as Unicode names it."""
     letters = map(chr, range(block * 128 + 127, block * 128 - 1, -1))
-    return next((name(c, "").split(" ")[0] for c in letters if c.isalpha() and name(c, "")), "")
+    return next((name(c).split(" ")[0] for c in letters if c.isalpha() and name(c, "") and not decomposition(c)), "")
 
 
 def script(text: str | None) -> str:

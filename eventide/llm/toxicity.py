@@ -33,7 +33,7 @@ TELLING_ODDS = math.log(6)
 #: Longer words, such as text without spaces, are read as all their runs of ``RUN`` characters.
 LONGEST, RUN = 40, 5
 #: Labelled documents to learn from, and how many of the clean ones show harmless words.
-SAMPLE_DOCS, CLEAN_DOCS, LANDMARKS = 20_000, 1_000, 320
+SAMPLE_DOCS, CLEAN_DOCS, LANDMARKS = 20_000, 500, 320
 
 
 class KernelFeatures:
@@ -69,12 +69,12 @@ class KernelFeatures:
 
     def matrix(self, words: list[str], columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """``features(words) @ weights``, where ``columns`` has the row of each triple, else the last."""
-        out = np.zeros((len(words), weights.shape[1]))
+        shape, counts = (len(words), len(weights)), np.zeros(len(words) * len(weights))
         for owner, triple, weight in self.triples(words):
             row = columns[triple]
             hit = row >= 0
-            np.add.at(out, owner[hit], weights[row[hit]] * weight[hit, None])
-        return out
+            np.add.at(counts, owner[hit] * len(weights) + row[hit], weight[hit])
+        return counts.reshape(shape) @ weights
 
 
 class StringKernelSvm:
@@ -104,8 +104,8 @@ class StringKernelSvm:
         good = values > 1e-6 * values[-1]
         whiten = vectors[:, good] / np.sqrt(values[good])
         points = np.ones((len(words) + len(insults), int(good.sum()) + 1), dtype=np.float32)
-        for i in range(0, len(words), 2000):
-            points[i:min(i + 2000, len(words)), :-1] = self.features.matrix(words[i:i + 2000], columns, dense) @ whiten
+        for i in range(0, len(words), 500):
+            points[i:min(i + 500, len(words)), :-1] = self.features.matrix(words[i:i + 500], columns, dense) @ whiten
         points[len(words):] = points[:len(insults)]
         side = np.r_[np.ones(len(insults)), -np.ones(len(others) + len(insults))]
         harmless = np.array([clean.get(word, 0) / (clean.get(word, 0) + n) for word, n in insults.items()])

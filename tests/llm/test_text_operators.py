@@ -100,7 +100,7 @@ def test_fertility_of_rare_languages(spark):
 
 
 def test_script_of_a_text():
-    texts = ["plain", "né à 12", "\u043f\u0440\u0438\u0432\u0435\u0442 12", "\u65e5\u672c\u8a9e abc", "", None, "\u2026"]
+    texts = ["plain", "né à 12", "\u043f\u0440\u0438\u0432\u0435\u0442 12", "\u65e5\u672c\u8a9e abc", "", None, "\u2014"]
     assert [script(text) for text in texts] == ["LATIN", "LATIN", "CYRILLIC", "LATIN", "", "", ""]
 
 
