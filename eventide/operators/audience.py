@@ -19,6 +19,11 @@ from eventide.operators.reports import report_aid
 # Inactivity that ends a visit.
 SESSION_GAP_MS = 30 * 60_000
 
+DAY_MS = 86_400_000
+
+# Slots in which users online are counted on their own; one has at most this many distinct times.
+ONLINE_SLOT_MS = 60_000
+
 # Slots that hold a user's clicks; one has at most this many distinct times.
 FUNNEL_SLOT_MS = 60_000
 
@@ -31,7 +36,7 @@ NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 def time_slot(time_col: str, width_ms: int) -> Column:
     """Number of the slot of ``width_ms`` that a time lies in; times before 1970 have negative slots."""
-    return F.expr(f"{time_col} div {width_ms}L - IF({time_col} < 0, 1L, 0L)")
+    return F.expr(f"{time_col} div {width_ms}L - IF({time_col} % {width_ms}L < 0, 1L, 0L)")
 
 
 def user_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -50,6 +55,32 @@ def user_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("events").alias("events")).drop("_visit")
 
 
+def peak_online_users(visits: DataFrame) -> DataFrame:
+    """Most users online at once per app and UTC day, and when first: ``aid, date, peak_users, peak_ms``.
+
+    A user is online from ``start_ms`` to ``end_ms`` of a visit, both included, on every day it touches.
+    Arrivals and departures are summed per millisecond, then per slot, so that no task orders more
+    than the times of one slot or the slots of one day, however many visits an app has.
+    """
+    days = visits.withColumn("_day", F.explode(F.sequence(time_slot("start_ms", DAY_MS), time_slot("end_ms", DAY_MS))))
+    midnight = F.col("_day") * DAY_MS
+    comes, goes = F.greatest("start_ms", midnight), F.col("end_ms") + 1
+    steps = F.array(F.struct(comes.alias("ms"), F.lit(1).alias("change")), F.struct(goes.alias("ms"), F.lit(-1).alias("change")))
+    changes = (days.select("aid", "_day", F.inline(steps)).where(time_slot("ms", DAY_MS) == F.col("_day"))
+               .groupBy("aid", "_day", "ms").agg(F.sum("change").alias("change")))
+    slot = ["aid", "_day", "_slot"]
+    inside = changes.withColumn("_slot", time_slot("ms", ONLINE_SLOT_MS)) \
+        .withColumn("_online", F.sum("change").over(Window.partitionBy(*slot).orderBy("ms")))
+    slots = inside.groupBy(*slot).agg(F.sum("change").alias("change"),
+                                      F.max(F.struct("_online", (-F.col("ms")).alias("_before"))).alias("_peak"))
+    earlier = Window.partitionBy("aid", "_day").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    online = F.col("_peak._online") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = (slots.select("aid", "_day", F.struct(online.alias("users"), F.col("_peak._before").alias("before")).alias("_peak"))
+             .groupBy("aid", "_day").agg(F.max("_peak").alias("_peak")))
+    return peaks.select("aid", F.date_from_unix_date(F.col("_day").cast("int")).alias("date"),
+                        F.col("_peak.users").alias("peak_users"), (-F.col("_peak.before")).alias("peak_ms"))
+
+
 def purchase_funnel(log: DataFrame, steps: Sequence[str] = ("view", "click", "purchase")) -> DataFrame:
     """Users per app and day who viewed, then clicked, then purchased: ``viewers, clickers, buyers``.
 

@@ -17,6 +17,10 @@ def user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
     return audience.user_sessions(events_job(spark, folder))
 
 
+def peak_online_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.peak_online_users(user_sessions_job(spark, folder))
+
+
 def purchase_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return audience.purchase_funnel(events_job(spark, folder))
 

@@ -58,6 +58,29 @@ def test_sessions(log, events):
     assert set(map(tuple, audience.user_sessions(log).collect())) == set(want)
 
 
+def test_peak_online_users(spark):
+    # Made-up visits: some touch midnight, meet in one millisecond or lie before 1970; the last lasts three days.
+    rng, day = random.Random(6), audience.DAY_MS
+    visits = [(rng.choice(["7", "x", None]), start, start + rng.choice([0, 1, 5, 90_000]))
+              for start in (rng.choice([-1, 0, 3]) * day + rng.choice([-2, 0, 1, 5, 6, 59_999, 120_000]) for _ in range(80))]
+    visits.append(("7", day - 5, 3 * day + 2))
+    online = defaultdict(dict)
+    for aid, start, end in visits:
+        for date in range(start // day, end // day + 1):
+            at = max(start, date * day)
+            online[aid, day_of(at)][at] = sum(a == aid and s <= at <= e for a, s, e in visits)
+    want = {(*key, max(n.values()), min(t for t in n if n[t] == max(n.values()))) for key, n in online.items()}
+    rows = spark.createDataFrame(visits, "aid string, start_ms long, end_ms long")
+    got = audience.peak_online_users(rows).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
+def test_peaks_have_the_days_of_active_users(log):
+    active = {(r.aid, r.date): r.day_users for r in audience.rolling_active_users(log).collect()}
+    peaks = {(r.aid, r.date): r.peak_users for r in audience.peak_online_users(audience.user_sessions(log)).collect()}
+    assert peaks.keys() >= {key for key, n in active.items() if n} and min(peaks.values()) >= 1
+
+
 def test_funnel(log, events):
     by_user = defaultdict(list)
     for ms, date, kind, aid, uid, *_ in events:
