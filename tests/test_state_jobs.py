@@ -66,6 +66,21 @@ def test_merging_rewrites_only_the_days_it_touches(spark):
     assert set(untouched) & set(log.read().where(F.col("row_key") == second).inputFiles())
 
 
+def test_late_cells_do_not_rewrite_a_large_day(spark):
+    at = lambda day: dt.datetime(2025, 10, day, 12, tzinfo=dt.timezone.utc)
+    cells = lambda rows: spark.createDataFrame(rows, "row_key string, field string, value string, version_ts timestamp")
+    keys = [f"aa|202510010800{n:05d}|bbbbbb" for n in range(0, 60)]
+    log = MergedEventLog(spark, job_dir(spark, "merged-log"))
+    log.merge(cells([(key, "type", "view", at(1)) for key in keys]), dt.date(2025, 10, 1))
+    for day in range(2, 8):
+        log.merge(cells([(keys[day], "tid", str(day), at(day)), (keys[0], "tid", str(day), at(day))]), dt.date(2025, 10, day))
+        rows = spark.read.parquet(log.path).where(F.col("rewritten_on") == dt.date(2025, 10, day)).count()
+        assert rows < 20
+    got = {r.row_key: r.data for r in log.read().where("day(rewritten_on) = 7").collect()}
+    assert got == {key: {"type": "view"} | ({"tid": "7"} if n == 0 else {"tid": str(n)} if 2 <= n < 8 else {})
+                   for n, key in enumerate(keys)}
+
+
 def test_visitor_numbers_last_and_spans_count_users_once(spark):
     sets = VisitorSets(spark, job_dir(spark, "sets"))
     visits = lambda rows: spark.createDataFrame(rows, "aid string, uid string, d string").select("aid", "uid", F.to_date("d").alias("date"))
