@@ -35,7 +35,8 @@ class VisitorSets:
         """Number the users no earlier batch had, without gaps and without sorting them in one task."""
         known = self.store.read("numbers", before=batch_id)
         users = visits.select("uid").distinct()
-        new = users.join(known.select("uid"), null_safe_on(users, known, ["uid"]), "left_anti")
+        # Merge joins: a broadcast would send the numbers of all users through the driver in every batch.
+        new = users.join(known.select("uid").hint("merge"), null_safe_on(users, known, ["uid"]), "left_anti")
         place = F.monotonically_increasing_id()
         self.store.write("numbered", new.select("uid", F.shiftright(place, 33).cast("int").alias("part"),
                                                 place.bitwiseAND(F.lit(ROW_BITS)).alias("row")), batch_id)
@@ -50,7 +51,7 @@ class VisitorSets:
         visits = events.select("aid", "date", "uid").distinct()
         self._number_users(visits, batch_id)
         numbers = self.store.read("numbers", upto=batch_id)
-        found = visits.join(numbers.withColumnRenamed("uid", "_uid"), F.col("uid").eqNullSafe(F.col("_uid")))
+        found = visits.join(numbers.withColumnRenamed("uid", "_uid").hint("merge"), F.col("uid").eqNullSafe(F.col("_uid")))
         self.store.write("visitors", found.groupBy("aid", "date", F.bitmap_bucket_number("number").alias("range"))
                          .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("members")), batch_id)
 

@@ -95,6 +95,20 @@ def test_visitor_numbers_last_and_spans_count_users_once(spark):
     assert got[None, "2025-10-07", "2025-10-07"] == 1
 
 
+def test_user_numbers_are_never_broadcast(spark, monkeypatch):
+    sets, plans, write = VisitorSets(spark, job_dir(spark, "sets")), {}, BatchStore.write
+    visits = spark.createDataFrame([("1", "a"), ("1", "b")], "aid string, uid string").withColumn("date", F.to_date(F.lit("2025-10-06")))
+
+    def noted(store, name, rows, batch_id):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(store, name, rows, batch_id)
+
+    sets.add(visits, 1)
+    monkeypatch.setattr(BatchStore, "write", noted)
+    sets.add(visits, 2)
+    assert all("SortMergeJoin" in plans[name] and "Broadcast" not in plans[name] for name in ("numbered", "visitors"))
+
+
 def test_lag_of_idle_batches_and_before_the_first_event(spark):
     at = lambda minute: dt.datetime(2025, 10, 6, 10, minute, tzinfo=dt.timezone.utc)
     events = spark.createDataFrame([(at(5), 500), (at(5), 400), (at(20), 300), (at(30), 900)], "written_at timestamp, log_time_ms long")
