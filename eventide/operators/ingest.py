@@ -12,6 +12,7 @@ find range bounds, so no line is parsed twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +46,11 @@ def keyed_lines(lines: DataFrame, root: str, since: str | _dt.date, tz: str = "U
     return judge_lines(select_log_files(lines, root, since), tz)
 
 
-def judge_lines(selected: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Parse selected lines: good ones become keyed events, others rejects with a reason."""
+def judge_lines(selected: DataFrame, tz: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+    """Parse selected lines: good ones become keyed events, others rejects with a reason.
+
+    ``keep`` names further columns of the lines to carry along.
+    """
     parsed = with_row_key(parse_lines(selected), tz)
     good = F.col("reason").isNull()
     return parsed.select(
@@ -54,7 +58,7 @@ def judge_lines(selected: DataFrame, tz: str = "UTC") -> DataFrame:
         F.when(good, F.col("log_date")).alias("log_date"),
         F.when(good, F.col("row_key")).alias("row_key"),
         "log_time_ms", "data", "payload_time_ms", "path", "byte_pos", "written_at",
-        F.when(~good, F.col("line")).alias("value"), "reason", "day")
+        F.when(~good, F.col("line")).alias("value"), "reason", "day", *keep)
 
 
 def ingest(lines: DataFrame, root: str, since: str | _dt.date, out: str, tz: str = "UTC") -> str:

@@ -55,7 +55,7 @@ FOLD_EVERY = 7
 
 # Stored event log and quarantine rows of the live pipeline, partition columns last.
 LOG_SCHEMA = ("row_key string, log_time_ms bigint, data map<string,string>, payload_time_ms bigint, "
-              "path string, byte_pos bigint, written_at timestamp, value string, reason string, day date, "
+              "path string, byte_pos bigint, written_at timestamp, value string, reason string, day date, end_pos bigint, "
               "kind string, log_date date, batch_id bigint")
 
 
@@ -291,19 +291,18 @@ class LivePipeline:
             .dropDuplicates(["path", "byte_pos", "written_at"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.new_lines(batch, batch_id).persist()
-        try:
-            judge_lines(lines, self.tz).withColumn("batch_id", F.lit(batch_id).cast("long")) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
-            end = line_end(F.col("byte_pos"), F.col("line"))
-            if "end_pos" in lines.columns:
-                end = F.coalesce(F.col("end_pos"), end)
-            ends = lines.select("path", F.col("written_at").alias("last_written"), F.col("byte_pos").alias("last_pos"),
-                                end.alias("end_pos"))
-            self.store.write("file_offsets", latest_offsets(ends), batch_id)
-        finally:
-            lines.unpersist()
+        end = line_end(F.col("byte_pos"), F.col("line"))
+        if "end_pos" in batch.columns:
+            end = F.coalesce(F.col("end_pos"), end)
+        # Written straight from the shuffle that finds copies, whose parts adapt to the size of the batch:
+        # every task writes a file for each day it has lines of.
+        judge_lines(self.new_lines(batch, batch_id).withColumn("end_pos", end), self.tz, keep=["end_pos"]) \
+            .withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
+        ends = self._log().where(F.col("batch_id") == batch_id) \
+            .select("path", F.col("written_at").alias("last_written"), F.col("byte_pos").alias("last_pos"), "end_pos")
+        self.store.write("file_offsets", latest_offsets(ends), batch_id)
         if self.steps:
             self._run_steps(batch_id)
         if (batch_id + 1) % self.fold_every == 0:
@@ -318,8 +317,9 @@ class LivePipeline:
         finally:
             events.unpersist()
 
-    def _log(self, kind: str) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.out}/log").where(F.col("kind") == kind)
+    def _log(self, kind: str | None = None) -> DataFrame:
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.out}/log")
+        return log if kind is None else log.where(F.col("kind") == kind)
 
     def batch_events(self, batch_id: int) -> DataFrame:
         """Typed events ingested by batch ``batch_id``, with their arrival columns."""

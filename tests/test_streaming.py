@@ -48,6 +48,15 @@ def _pipeline(spark, steps):
     return LivePipeline(spark, tempfile.mkdtemp(prefix="live-"), ROOT, "2025-10-01", steps)
 
 
+def test_a_small_batch_writes_one_file_for_each_day(spark):
+    pipeline, days = _pipeline(spark, []), 4
+    lines = [(f"{ROOT}/2025-10-20/h{n // days}/a.log", n * 200, _line(n % days * 1_440 + n, f"userAAAA{n}"), True, _at(1))
+             for n in range(400)]
+    pipeline(_frame(spark, lines), 0)
+    assert pipeline.event_log().count() == len(lines)
+    assert len(pipeline.event_log().inputFiles()) == days
+
+
 def test_fragments_redeliveries_and_replaced_files(spark):
     pipeline = _pipeline(spark, [])
     for batch_id, rows in enumerate(BATCHES):
