@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +22,7 @@ from eventide.llm.ngram_join import choose_bands, join_ngrams, keep_distinct
 from eventide.llm.source_mix import apply_mix, mix_sources
 from eventide.llm.suffix_dedup import LENGTH, cut_digests, cut_repeats
 from eventide.llm.suffix_runs import common_prefix, front_code, merge_runs
-from eventide.llm.toxicity import remainder, score_toxicity
+from eventide.llm.toxicity import StringKernelSvm, remainder, score_toxicity, word_judge
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, part string"
 
@@ -229,6 +231,21 @@ def test_source_mix(docs):
     assert apply_mix(docs).count() == sum((t // s if s else 1) for t, s in zip(got.taken, got["size"]))
 
 
+def test_toxicity_memory_does_not_grow_with_the_vocabulary():
+    # Made-up words, all different.
+    judge = word_judge(StringKernelSvm({"grobnak": 3}, ["table", "window"], {}))
+    texts = (pa.array([" ".join(f"w{i}x{j}" for j in range(300)) for i in range(at, at + 100)]) for at in range(0, 1_000, 100))
+    tracemalloc.start()
+    try:
+        held = []
+        for part in texts:
+            assert len(judge(part)) == 100
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert max(held) < 20_000_000
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Invented insults, some with signs or letters put in.
     rng = random.Random(8)
