@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from eventide.operators import indicators
 from eventide.operators.dedup import first_rows, new_keys, nulls_last
 from eventide.operators.reports import report_deltas, upsert_add
+from eventide.session import run_together
 from eventide.streaming.store import BatchStore, batch_dates
 from eventide.streaming.users import update_users, users_as_of
 
@@ -114,9 +115,8 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
               extra: Sequence[Callable[[ReportStore, DataFrame, int, list], None]] = ()) -> None:
     """Run the indicators ``run`` over one batch of typed events and record their results.
 
-    Order: the user table first, then page views and new visitors,
-    then retention of each user's first event of the day, then each ``extra``
-    indicator, then the mark.  An extra indicator is a function of the store,
+    Order: the user table, then retention of each user's first event of the day, and
+    beside them page views and new visitors; then each ``extra`` indicator, then the mark.  An extra indicator is a function of the store,
     the (persisted) batch, its id and its report dates, such as a ``ReportIndicator``;
     to stay replay-safe it writes under the batch id and reads only earlier batches.
     """
@@ -126,14 +126,20 @@ def run_batch(store: ReportStore, batch: DataFrame, batch_id: int, base_users: D
     batch = batch.select("log_time_ms", "time_ms", "date", "type", "aid", "uid", "tid", "ip").persist()
     try:
         dates = batch_dates(batch)
-        if "users" in run or "retention" in run:
-            update_users(store, indicators.select_registrations(batch), batch_id, base_users)
-        if "pv_uv" in run:
-            pv_uv_deltas(store, batch, batch_id, dates)
-        if "retention" in run:
-            retention = new_retention(store, batch, batch_id, dates, base_users)
-            store.write("retention", report_deltas(retention, "report_time", ["come3", "come5", "come7"],
-                                                   as_time="midnight"), batch_id)
+
+        def page_views() -> None:
+            if "pv_uv" in run:
+                pv_uv_deltas(store, batch, batch_id, dates)
+
+        def users_and_retention() -> None:
+            if "users" in run or "retention" in run:
+                update_users(store, indicators.select_registrations(batch), batch_id, base_users)
+            if "retention" in run:
+                retention = new_retention(store, batch, batch_id, dates, base_users)
+                store.write("retention", report_deltas(retention, "report_time", ["come3", "come5", "come7"],
+                                                       as_time="midnight"), batch_id)
+
+        run_together(page_views, users_and_retention)
         for indicator in extra:
             indicator(store, batch, batch_id, dates)
 

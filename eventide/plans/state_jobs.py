@@ -20,7 +20,7 @@ from eventide.operators.reports import report_versions
 from eventide.plans import log_jobs
 from eventide.plans.compute import new_retention
 from eventide.plans.event_log_jobs import cells_table
-from eventide.session import job_dir, stored, use_utc
+from eventide.session import job_dir, run_together, stored, use_utc
 from eventide.sources.log_lines import select_log_files, valid
 from eventide.streaming.live import FOLD_EVERY, LivePvUv, sum_by, with_registration_so_far
 from eventide.streaming.merged_log import MergedEventLog
@@ -50,9 +50,12 @@ class FoldedReports:
         events = events.persist()
         try:
             dates = batch_dates(events)
-            self.pv_uv.run(self.store, events, batch_id, dates)
-            update_users(self.store, indicators.select_registrations(events), batch_id, None)
-            self.store.write("retention", new_retention(self.store, events, batch_id, dates, None), batch_id)
+
+            def users_and_retention() -> None:
+                update_users(self.store, indicators.select_registrations(events), batch_id, None)
+                self.store.write("retention", new_retention(self.store, events, batch_id, dates, None), batch_id)
+
+            run_together(lambda: self.pv_uv.run(self.store, events, batch_id, dates), users_and_retention)
         finally:
             events.unpersist()
 

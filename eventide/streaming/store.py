@@ -18,13 +18,14 @@ last thing written, so a failed fold changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from eventide.session import delete_made, made_here
+from eventide.session import delete_made, made_here, run_together
 
 
 # The snapshot before any fold: batches count from 0.
@@ -114,9 +115,11 @@ class BatchStore:
         Folding again replaces the snapshot with the same rows.  The snapshot before and its batches stay,
         so that the latest batch can run again; older ones go if this process made them.
         """
-        for name in self.schemas:
+        def merge(name: str) -> None:
             rows = self.read(name, upto=batch_id)
             self._save(name, self.folds.get(name, lambda df: df)(rows), f"{self.path}/{name}/folded={batch_id}")
+
+        run_together(*[partial(merge, name) for name in self.schemas])
         if batch_id not in self.snapshots:
             self.spark.range(1).select(F.lit(batch_id).cast("long").alias("folded_to"), F.unix_millis(F.now()).alias("at")) \
                 .coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")

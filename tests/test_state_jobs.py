@@ -1,6 +1,7 @@
 """Jobs with state against their reference SQL, and what their stores promise on made-up rows."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from eventide.operators.lag import report_lag
 from eventide.operators.reports import report_as_of, report_versions
 from eventide.plans import state_jobs, state_sql
 from eventide.plans.event_log_jobs import key_range_scan_job
-from eventide.session import job_dir
+from eventide.session import job_dir, run_together
 from eventide.streaming.merged_log import MergedEventLog
 from eventide.streaming.store import BatchStore
 from eventide.streaming.visitor_sets import VisitorSets, calendar_spans
@@ -123,3 +124,16 @@ def test_report_can_be_read_as_of_any_batch(spark):
     versions = report_versions(deltas, ["aid"], ["pv"], "batch")
     as_of = lambda batch: {r.aid: r.pv for r in report_as_of(versions, batch).collect()}
     assert [as_of(batch) for batch in range(4)] == [{}, {"1": 5}, {"1": 5, None: 7}, {"1": 7, None: 7}]
+
+
+def test_steps_that_do_not_need_each_other_run_at_once(spark):
+    both, counts = threading.Barrier(2, timeout=20), []
+
+    def step(n: int) -> None:
+        both.wait()
+        counts.append(spark.range(n).count())
+
+    run_together(lambda: step(3), lambda: step(4))
+    assert sorted(counts) == [3, 4]
+    with pytest.raises(ZeroDivisionError):
+        run_together(lambda: 1 // 0, lambda: None)
