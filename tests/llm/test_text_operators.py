@@ -18,11 +18,13 @@ from eventide.llm.best_fit import best_fit, pack_documents
 from eventide.llm.bloom_lm import score_language
 from eventide.llm.bpe import encoder
 from eventide.llm.fertility import judge_fertility, script
+from eventide.llm.graph import components
 from eventide.llm.ngram_join import choose_bands, join_ngrams, keep_distinct
 from eventide.llm.source_mix import apply_mix, mix_sources
 from eventide.llm.suffix_dedup import LENGTH, cut_digests, cut_repeats
 from eventide.llm.suffix_runs import common_prefix, front_code, merge_runs
 from eventide.llm.toxicity import StringKernelSvm, remainder, score_toxicity, word_judge
+from eventide.session import made_folders
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, score string, part string"
 
@@ -219,6 +221,16 @@ def test_ngram_join_counts_every_link(docs):
     assert 1 - (1 - 0.8 ** length) ** bands >= 0.9999
 
 
+def test_links_of_a_large_group_do_not_multiply(spark):
+    # 200 nodes with the same 20 neighbours, a chain and a lone pair.
+    links = [(a, b) for a in range(100, 300) for b in range(20)] + [(n, n + 1) for n in range(1000, 1030)] + [(5000, 4000)]
+    before = made_folders()
+    got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {n: 0 for n in [*range(20), *range(100, 300)]} | {n: 1000 for n in range(1000, 1031)} | {4000: 4000, 5000: 4000}
+    folder, = made_folders() - before
+    assert spark.read.parquet(f"{folder}/links").count() <= 2 * len(got)
+
+
 def test_source_mix(docs):
     got = mix_sources(docs).toPandas()
     sizes = {i: len(words(t)) for i, t in enumerate(corpus())}
