@@ -14,6 +14,7 @@ from eventide.operators.offsets import marks_table, settled_range
 from eventide.operators.parse import parse_lines
 from eventide.plans import log_jobs
 from eventide.session import job_dir
+from eventide.sources.log_lines import folder_day
 from eventide.streaming.store import BatchStore
 
 GOOD = '{"time": 1728000000000, "data": {"uid": "0123456789", "type": "view"}}'
@@ -60,3 +61,25 @@ def test_a_first_run_starts_with_the_log_and_stores_its_mark(spark):
     new = marks_table(marks, "indicator", 1_000).select("offset_id", "offset_name", F.unix_millis("offset_time").alias("ms"))
     assert (2, "indicator", 1000) in [tuple(r) for r in new.collect()]
     assert marks_table(marks, "ingest", 1_000).count() == 1
+
+
+def test_payload_time_is_a_json_integer_and_lines_are_one_object(spark):
+    def line(payload, end=""):
+        return '{"time":1,"data":{"uid":"user0001"%s}}%s' % (payload, end)
+
+    cases = [
+        (line(',"time":5'), None, 5), (line(',"time":"5"'), None, None), (line(',"time":5,"x":"5"'), None, 5),
+        (line(',"time":"\\u0035"'), None, None), (line(',"time":5.0'), None, None), (line(',"x":{"time":5}'), None, None),
+        (line(',"time":5,"x":"}"'), None, 5), (line("", "}"), "json", None), (line("", ' {"a":{}}'), "json", None),
+        (line(',"x":"}"', " x"), "json", None), (line(""), None, None),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "i int, line string")
+    got = parse_lines(table).orderBy("i").collect()
+    assert [(r.reason, r.payload_time_ms) for r in got] == [tuple(expected) for _, *expected in cases]
+
+
+def test_day_folders_are_written_in_full(spark):
+    names = ["2025-01-31", "2025-02-30", "2025-01-1 ", "2025-01-1T", "2025-1-001", "2025/01/01"]
+    table = spark.createDataFrame([(f"/logs/{name}/a.log",) for name in names], "path string")
+    days = [r[0] for r in table.select(folder_day(table.path, "/logs").cast("string")).collect()]
+    assert days == ["2025-01-31", None, None, None, None, None]
