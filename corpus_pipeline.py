@@ -13,7 +13,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm import jobs
-from eventide.session import delete_made, job_dir, made_folders
+from eventide.session import delete_made, job_dir, made_folders, use_small_batches
 from eventide.tables import read_table
 
 # Folders that stages made for themselves, to be deleted when the next one begins.
@@ -34,6 +34,7 @@ def stage(function: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Call
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         clear_spent(spark, docs)
+        use_small_batches(spark)
         before = made_folders()
         out = function(spark, docs, sf_dir)
         _spent.update(made_folders() - before)

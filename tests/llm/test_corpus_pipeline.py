@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm.suffix_dedup import cut_repeats
+from eventide.llm.words import _hashes, word_hashes
 from eventide.session import made_folders
 
 
@@ -28,3 +29,9 @@ def test_cutting_keeps_columns_of_any_name(spark):
     assert "word5 " not in got[1].text and got[1].text.startswith("one") and got[2].text.endswith("fin")
     assert [(r.key, r.kept, r.row) for _, r in sorted(got.items())] == [(7, "a", "x"), (8, "b", "y"), (9, None, None)]
     assert got[3].text is None
+
+
+def test_workers_remember_a_bounded_number_of_words():
+    words = [b"w%d" % i for i in range(150_000)]
+    assert len(set(word_hashes(words).tolist())) == len(words)
+    assert len(_hashes) <= 100_000
