@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +39,7 @@ from eventide.operators.parse import typed_events
 from eventide.sources.log_lines import line_end, select_log_files
 from eventide.streaming.store import BatchStore, batch_dates
 from eventide.streaming.users import update_users, users_as_of
+from eventide.tables import empty_table
 
 # Arrival order of delivered lines.
 ARRIVAL = ["written_at", "path", "byte_pos"]
@@ -279,7 +280,7 @@ class LivePipeline:
             by_date |= step.by_date
             folds.update(step.folds)
         self.store = BatchStore(spark, f"{self.out}/state", schemas, by_date, folds)
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append") \
+        empty_table(spark, LOG_SCHEMA).write.mode("append") \
             .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -287,17 +288,21 @@ class LivePipeline:
         lines = select_log_files(batch, self.root, self.since)
         saved = latest_offsets(self.store.read("file_offsets", before=batch_id)).drop("end_pos")
         unread = F.col("last_written").isNull() | (F.struct("written_at", "byte_pos") > F.struct("last_written", "last_pos"))
-        return lines.join(saved, "path", "left").where(unread).drop("last_written", "last_pos") \
-            .dropDuplicates(["path", "byte_pos", "written_at"])
+        # Copies are rare, so they are looked for only after the shuffle, which brings them together.
+        line = ["path", "byte_pos", "written_at"]
+        copies = Window.partitionBy(*line).orderBy("line")
+        return lines.join(saved, "path", "left").where(unread).drop("last_written", "last_pos").repartition(*line) \
+            .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         end = line_end(F.col("byte_pos"), F.col("line"))
         if "end_pos" in batch.columns:
             end = F.coalesce(F.col("end_pos"), end)
-        # Written straight from the shuffle that finds copies, whose parts adapt to the size of the batch:
-        # every task writes a file for each day it has lines of.
+        # Every task writes a file for each day it has lines of, which takes longer than parsing them. So the
+        # lines of a day are brought together first; only a large day is shared by several tasks.
+        # The batch id is added after that, so that Spark can use its compiled parsing code for all batches.
         judge_lines(self.new_lines(batch, batch_id).withColumn("end_pos", end), self.tz, keep=["end_pos"]) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .hint("rebalance", "kind", "log_date").withColumn("batch_id", F.lit(batch_id).cast("long")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("kind", "log_date", "batch_id").parquet(f"{self.out}/log")
         ends = self._log().where(F.col("batch_id") == batch_id) \

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from eventide.session import delete_made, made_here, run_together
+from eventide.tables import empty_table
 
 
 # The snapshot before any fold: batches count from 0.
@@ -71,7 +72,7 @@ class BatchStore:
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
 
     def _save(self, name: str, df: DataFrame, path: str) -> None:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self._schema(name).fields])

@@ -57,6 +57,20 @@ def test_a_small_batch_writes_one_file_for_each_day(spark):
     assert len(pipeline.event_log().inputFiles()) == days
 
 
+def test_a_batch_of_many_tasks_writes_one_file_for_each_day(spark):
+    pipeline, days = _pipeline(spark, []), 4
+    lines = [(f"{ROOT}/2025-10-20/h{n // days}/a.log", n * 200, _line(n % days * 1_440 + n, f"userAAAA{n}"), True, _at(1))
+             for n in range(400)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        pipeline(_frame(spark, lines + lines[:50]), 0)
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert pipeline.event_log().count() == len(lines)
+    assert len(pipeline.event_log().inputFiles()) == days
+
+
 def test_fragments_redeliveries_and_replaced_files(spark):
     pipeline = _pipeline(spark, [])
     for batch_id, rows in enumerate(BATCHES):
